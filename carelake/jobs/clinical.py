@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import delivery, fhir
+from carelake.operators import convert, delivery, fhir
 from carelake.plans import clinical_reports as reports
 from carelake.sources import bundles
 from carelake.sources.tables import read_table
@@ -108,3 +108,21 @@ def transaction_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 def resource_split(spark: SparkSession, root: str) -> DataFrame:
     return delivery.resource_split(_raw(spark, root))
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    from carelake.operators import intake
+
+    landed = read_table(spark, root, "landed_documents").dropDuplicates(
+        ["message_id", "request_id", "channel", "bucket", "key", "arrived_at", "content"])
+    return intake.classify(landed.select("message_id", "key", "arrived_at", "content"))
+
+
+def ccd_to_fhir(spark: SparkSession, root: str) -> DataFrame:
+    """Bundles of the landed documents classified as CCD."""
+    return convert.ccd_to_fhir(_classified(spark, root).where(F.col("doc_format") == "CCD"))
+
+
+def hl7_to_fhir(spark: SparkSession, root: str) -> DataFrame:
+    """Bundles of the landed documents accepted as HL7 v2."""
+    return convert.hl7_to_fhir(_classified(spark, root).where(F.col("doc_format") == "HL7"))

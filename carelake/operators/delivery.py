@@ -9,10 +9,12 @@ outcome are skipped by an anti-join, so a rerun never sends them again.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 from carelake.functions.time import epoch_seconds_date
 from carelake.sources.bundles import bundle_filename
 
+# Executors receive this module's code with the task, so it needs no installation there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Each entry's resource is kept as its JSON text.
 RAW_ENTRIES = T.StructType([
     T.StructField("fhirResource", T.StructType([

@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local sessions run every task inside the driver JVM, so it gets the heap.
+LOCAL_DRIVER_MEMORY = "16g"
+
 
 def build_session(master: str = "local[*]", app: str = "carelake", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
@@ -33,6 +36,8 @@ def build_session(master: str = "local[*]", app: str = "carelake", shuffle_parti
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
