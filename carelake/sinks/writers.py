@@ -22,14 +22,22 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str], fmt: str
        .partitionBy(*partitions).format(fmt).save(path))
 
 
+def document_archive_rows(landed: DataFrame, run_date: str) -> DataFrame:
+    """Original bytes of landed documents, before any check."""
+    return landed.select(F.lit("documents").alias("area"), F.lit(None).cast("string").alias("feed"),
+                         "message_id", "key", "content", *_date_parts(run_date))
+
+
+def workbook_archive_rows(workbooks: DataFrame, run_date: str) -> DataFrame:
+    """Original bytes of capacity files, with the feed folder after 'juvare/' (null for others)."""
+    return workbooks.select(F.lit("workbooks").alias("area"),
+                            F.nullif(F.regexp_extract("key", r"^juvare/([^/]+)/", 1), F.lit("")).alias("feed"),
+                            F.lit(None).cast("string").alias("message_id"), "key", "content", *_date_parts(run_date))
+
+
 def raw_archive_rows(landed: DataFrame, workbooks: DataFrame, run_date: str) -> DataFrame:
     """Original bytes of every landed document and workbook, before any check."""
-    docs = landed.select(F.lit("documents").alias("area"), F.lit(None).cast("string").alias("feed"),
-                         "message_id", "key", "content", *_date_parts(run_date))
-    books = workbooks.select(F.lit("workbooks").alias("area"),
-                             F.regexp_extract("key", r"^juvare/([^/]+)/", 1).alias("feed"),
-                             F.lit(None).cast("string").alias("message_id"), "key", "content", *_date_parts(run_date))
-    return docs.unionByName(books).withColumn("feed", F.nullif(F.col("feed"), F.lit("")))
+    return document_archive_rows(landed, run_date).unionByName(workbook_archive_rows(workbooks, run_date))
 
 
 def bundle_files(bundles: DataFrame, run_date: str) -> DataFrame:
