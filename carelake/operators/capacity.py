@@ -310,3 +310,31 @@ def table_discovery(sheet_recs: DataFrame, csv_rows: DataFrame) -> DataFrame:
     return agg.select("table_name", "column_name",
                       F.when(F.col("all_numeric") & F.col("any_value"), "double").otherwise("string").alias("data_type"),
                       "first_seen", "n_files", (F.col("pos") + 1).cast("int").alias("position"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views).
+# ---------------------------------------------------------------------------
+
+FEED_ROUTE_SQL = """
+SELECT key, split_part(key, '/', -1) AS file_name,
+       CASE WHEN starts_with(key, 'juvare/cdph_idph/') THEN 'cdph_idph'
+            WHEN starts_with(key, 'juvare/daily_havbed/') THEN 'daily_havbed' ELSE 'hhs' END AS feed,
+       CASE WHEN starts_with(key, 'juvare/cdph_idph/') THEN 'daily_cpdh_idph_'
+            WHEN starts_with(key, 'juvare/daily_havbed/') THEN 'daily_have_bed_' ELSE 'hhs_' END AS table_prefix
+FROM (SELECT key FROM workbooks UNION ALL SELECT key FROM feed_csv_files)
+WHERE starts_with(key, 'juvare/cdph_idph/') OR starts_with(key, 'juvare/daily_havbed/') OR starts_with(key, 'hhs/')
+"""
+
+SNAPSHOT_DATE_SQL = """
+WITH t AS (SELECT key, split_part(split_part(key, '/', -1), ' ', 1) AS token FROM workbooks),
+p AS (SELECT key, token,
+             CASE WHEN regexp_full_match(token, '\\d{4}-\\d{1,2}-\\d{1,2}')
+                  THEN TRY(make_date(split_part(token, '-', 1)::INT, split_part(token, '-', 2)::INT,
+                                     split_part(token, '-', 3)::INT)) END AS d
+      FROM t)
+SELECT key, token, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, d AS snapshot_date,
+       CASE WHEN d IS NULL THEN 'QUARANTINED' ELSE 'OK' END AS status
+FROM p
+"""

@@ -245,3 +245,34 @@ def earliest_copy(landed: DataFrame, keys: list[str]) -> DataFrame:
     """The earliest landed row per ``keys`` (ties: least key), via a window."""
     w = Window.partitionBy(*keys).orderBy("arrived_at", "key")
     return landed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views) stating what the
+# operators above return.
+# ---------------------------------------------------------------------------
+
+LANDING_SCAN_SQL = """
+SELECT message_id, channel, key, split_part(key, '/', -1) AS file_name,
+       octet_length(content)::BIGINT AS size, md5(content) AS md5, arrived_at
+FROM landed_documents
+"""
+
+COMPRESSED_GATE_SQL = """
+SELECT message_id, key, suffix,
+       CASE WHEN suffix IN ('.zip', '.gz') THEN 'FAILED' ELSE 'SINGLE_FILE' END AS status,
+       CASE WHEN suffix IN ('.zip', '.gz') THEN 'compressed' END AS reason
+FROM (SELECT message_id, key,
+             regexp_extract(split_part(key, '/', -1), '^.+(\\.[^.]*)$', 1) AS suffix
+      FROM landed_documents)
+"""
+
+UPLOAD_DECODE_SQL = """
+SELECT request_id, request_id || '.xml' AS file_name, content,
+       CASE WHEN content IS NULL THEN 'FAILED' ELSE 'VALID' END AS status,
+       CASE WHEN content IS NULL THEN 'base64' END AS reason
+FROM (SELECT request_id,
+             CASE WHEN length(body) % 4 = 0 AND regexp_full_match(body, '[A-Za-z0-9+/]*={0,2}')
+                  THEN TRY(from_base64(body)) END AS content
+      FROM uploads)
+"""

@@ -283,3 +283,47 @@ def failure_notices(failures: DataFrame, registry: DataFrame) -> DataFrame:
 
 def by_day(ts: Column) -> Column:
     return utc_date(ts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables as views).
+# ---------------------------------------------------------------------------
+
+STATUS_LEDGER_SQL = """
+SELECT message_id,
+       arg_max(status, seq) AS status,
+       arg_max(error, seq) AS error,
+       max(seq) AS last_seq,
+       count(DISTINCT seq) AS n_events,
+       min(creation_date) AS first_seen,
+       arg_max(creation_date, seq) AS last_update
+FROM status_events
+GROUP BY message_id
+"""
+
+LEDGER_STATUS_COUNTS_SQL = """
+WITH ledger AS (
+  SELECT message_id, arg_max(status, seq) AS status, arg_max(creation_date, seq) AS last_update
+  FROM status_events GROUP BY message_id
+), counted AS (
+  SELECT CAST(to_timestamp(last_update) AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS n_messages
+  FROM ledger GROUP BY ALL
+)
+SELECT day, status, n_messages, n_messages / sum(n_messages) OVER (PARTITION BY day) AS share
+FROM counted
+"""
+
+HASH_RELEASE_SQL = """
+WITH latest AS (SELECT message_id, arg_max(status, seq) AS latest FROM status_events GROUP BY message_id)
+SELECT DISTINCT md5, scope, owner_id, filename, creation_date
+FROM hash_registry
+WHERE owner_id NOT IN (SELECT message_id FROM latest WHERE latest = 'FAILED')
+"""
+
+STAGE_GATE_SQL = """
+WITH latest AS (SELECT message_id, arg_max(status, seq) AS latest FROM status_events GROUP BY message_id)
+SELECT d.message_id, l.latest AS latest_status,
+       CASE WHEN l.latest = 'VALID' THEN 'ready' ELSE 'rejected' END AS verdict,
+       CASE WHEN l.latest = 'VALID' THEN l.latest ELSE 'FAILED' END AS status
+FROM (SELECT DISTINCT message_id FROM landed_documents) d LEFT JOIN latest l USING (message_id)
+"""
