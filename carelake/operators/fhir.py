@@ -100,10 +100,14 @@ def subject_of(entries: Column) -> dict[str, Column]:
 
 
 def with_context(parsed: DataFrame) -> DataFrame:
-    """Add doc_id/doc_type, orgName and the chosen person and encounter to OK bundles."""
+    """Add doc_id/doc_type, orgName and the chosen person and encounter (meaningful for OK bundles)."""
     entries = F.col("entries")
     cols = {**composition_of(entries), **organizations_of(entries), **subject_of(entries)}
-    return parsed.where(F.col("status") == "OK").select("*", *[c.alias(n) for n, c in cols.items()])
+    return parsed.select("*", *[c.alias(n) for n, c in cols.items()])
+
+
+def ok_context(parsed: DataFrame) -> DataFrame:
+    return with_context(parsed).where(F.col("status") == "OK")
 
 
 # ---------------------------------------------------------------------------
@@ -182,16 +186,16 @@ def verdict_of(entries: Column) -> dict[str, Column]:
 
 
 def with_verdict(parsed: DataFrame) -> DataFrame:
-    """Validated bundles: context columns plus ``accepted``, ``reason`` and row counts.
+    """Bundles with context columns plus ``accepted``, ``reason`` and row counts.
 
-    Rejected shapes keep reason 'bundle_shape'.  Narrow; no shuffle.
+    One pass over all rows: a bad shape gives 'bundle_shape', otherwise the
+    first failing rule.  Narrow; no shuffle.
     """
     ctx = with_context(parsed)
     v = verdict_of(F.col("entries"))
-    judged = ctx.drop("reason").select("*", *[c.alias(n) for n, c in v.items()])
-    shape_rejects = parsed.where(F.col("status") != "OK")
-    return judged.unionByName(shape_rejects, allowMissingColumns=True).withColumn(
-        "accepted", F.col("reason").isNull())
+    reason = F.when(F.col("status") != "OK", F.lit("bundle_shape")).otherwise(v.pop("reason"))
+    judged = ctx.drop("reason").select("*", reason.alias("reason"), *[c.alias(n) for n, c in v.items()])
+    return judged.withColumn("accepted", F.col("reason").isNull())
 
 
 def build_datasets(parsed: DataFrame) -> DataFrame:
@@ -348,20 +352,20 @@ def clinical_tables(parsed: DataFrame) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------------------
 
 def bundle_composition(parsed: DataFrame) -> DataFrame:
-    ctx = with_context(parsed)
+    ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "doc_id", "doc_type", "n_compositions",
                      F.col("composition_valid").alias("valid"))
     return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
 
 
 def bundle_organizations(parsed: DataFrame) -> DataFrame:
-    ctx = with_context(parsed)
+    ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "orgName", "n_organizations", F.col("organization_valid").alias("valid"))
     return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
 
 
 def bundle_subject(parsed: DataFrame) -> DataFrame:
-    ctx = with_context(parsed)
+    ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "person_id", "encounter_id", "n_patients", "n_encounters")
     return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
 

@@ -101,30 +101,35 @@ def parse_bundles(raw: DataFrame) -> DataFrame:
     """Parse raw bundle rows and judge their shape (narrow, no shuffle).
 
     Adds ``filename``, ``bundle_hash`` (a 64-bit hash of the row, used to
-    recognise exact repeats), ``entries`` (array of parsed resources),
-    ``status`` ('OK' or 'REJECTED'), ``reason``, ``n_entries`` and
-    ``bundle_type``.  The raw JSON column is dropped.
+    recognise exact repeats), ``entries`` (array of parsed resources; only
+    meaningful when ``status`` is 'OK'), ``status`` ('OK' or 'REJECTED'),
+    ``reason``, ``n_entries`` and ``bundle_type``.  The raw JSON column is
+    dropped.
     """
+    # The parse and the entry list each come out of a generator (``inline``
+    # of a one-element array).  A generator's output is a plan boundary, so
+    # the optimizer cannot copy the JSON parse into each of the many
+    # expressions that read the entries.
+    fr = F.from_json("bundle", BUNDLE).getField("fhirResource")
+    keys = ["message_id", "filename", "written_at", "bundle_hash"]
     parsed = raw.select(
         "message_id",
         bundle_filename(F.col("file_name")).alias("filename"),
         "written_at",
         F.xxhash64("message_id", "file_name", "written_at", "bundle").alias("bundle_hash"),
-        F.from_json("bundle", BUNDLE).getField("fhirResource").alias("fr"),
+        F.inline(F.array(F.struct(fr.alias("fr")))),
     )
-    entry = F.col("fr.entry")
-    shape_ok = (
-        F.col("fr").isNotNull()
-        & entry.isNotNull()
-        & F.forall(entry, lambda e: e.isNotNull() & e.getField("resource").isNotNull())
-    )
-    return parsed.select(
-        "message_id", "filename", "written_at", "bundle_hash",
+    listed = parsed.select(*keys, F.col("fr.type").alias("bundle_type"), F.inline(F.array(F.struct(
+        F.transform(F.col("fr.entry"), lambda e: e.getField("resource")).alias("entries")))))
+    entries = F.col("entries")
+    shape_ok = entries.isNotNull() & F.forall(entries, lambda r: r.isNotNull())
+    return listed.select(
+        *keys,
         F.when(shape_ok, "OK").otherwise("REJECTED").alias("status"),
         F.when(~shape_ok, "bundle_shape").alias("reason"),
-        F.when(shape_ok, F.size(entry)).alias("n_entries"),
-        F.col("fr.type").alias("bundle_type"),
-        F.when(shape_ok, F.transform(entry, lambda e: e.getField("resource"))).alias("entries"),
+        F.when(shape_ok, F.size(entries)).alias("n_entries"),
+        "bundle_type",
+        "entries",
     )
 
 
