@@ -87,11 +87,14 @@ def icu_report(spark: SparkSession, root: str, report_date: str | None = None,
     joined = capacity.capacity_join(capacity.sheet_records_full(_t(spark, root, "workbooks")))
     if report_date is not None:
         return capacity.icu_report(joined, report_date, region)
-    in_region = joined.where(F.col("region") == region)
-    latest = in_region.agg(F.max("snapshot_date").alias("_report_date"))
-    day = in_region.join(F.broadcast(latest), in_region.snapshot_date == latest._report_date)
-    return day.groupBy("hospital").agg(*[F.sum(c).cast(capacity.CAPACITY_DECIMAL).alias(c) for c in
-                                         ["capacity", "occupied", "available", "covid_icu"]])
+    # Sum per hospital and day first, then keep the latest day.  The one-row
+    # date frame is safe to broadcast.
+    measures = ["capacity", "occupied", "available", "covid_icu"]
+    daily = joined.where(F.col("region") == region).groupBy("hospital", "snapshot_date").agg(
+        *[F.sum(c).cast(capacity.CAPACITY_DECIMAL).alias(c) for c in measures])
+    latest = daily.agg(F.max("snapshot_date").alias("_report_date"))
+    day = daily.join(F.broadcast(latest), daily.snapshot_date == latest._report_date)
+    return day.select("hospital", *measures)
 
 
 def region_icu_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -140,9 +140,9 @@ def file_date_filter(records: DataFrame, report_date: str) -> DataFrame:
 # ICU measures and reports
 # ---------------------------------------------------------------------------
 
-def icu_measures_full(records: DataFrame) -> DataFrame:
+def icu_measures_full(records: DataFrame, only_availability: bool = True) -> DataFrame:
     """Occupied and available adult ICU beds per availability record (no clamping)."""
-    avail = records.where(F.col("table_name").startswith(AVAILABILITY_PREFIX))
+    avail = records.where(F.col("table_name").startswith(AVAILABILITY_PREFIX)) if only_availability else records
     cap = to_capacity_decimal(F.element_at(F.col("values"), F.lit(CAPACITY_COLUMN)))
     av = to_capacity_decimal(F.element_at(F.col("values"), F.lit(AVAILABILITY_COLUMN)))
     m = avail.withColumn("capacity", cap).withColumn("availability", av)
@@ -171,15 +171,35 @@ def latest_per(frame: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def capacity_join(records: DataFrame) -> DataFrame:
-    """Each availability snapshot left-joined to the COVID ICU census of its region, hospital and day."""
-    left = latest_per(icu_measures_full(records), ["sheet", "hospital", "snapshot_date"])
-    right = records.where(F.col("table_name").startswith(COVID_PREFIX))
-    right = latest_per(right, ["sheet", "hospital", "snapshot_date"]).select(
-        "sheet", "hospital", "snapshot_date",
-        to_capacity_decimal(F.element_at(F.col("values"), F.lit(COVID_COLUMN))).alias("covid_icu"))
-    joined = left.join(right, ["sheet", "hospital", "snapshot_date"], "left")
-    return joined.select(F.col("sheet").alias("region"), "hospital", "snapshot_date", "capacity", "occupied",
-                         "available", "covid_icu", "table_name", "key")
+    """Each availability snapshot left-joined to the COVID ICU census of its region, hospital and day.
+
+    Per side and (sheet, hospital, snapshot_date) only the latest file counts
+    (greatest arrived_at, then greatest key), with all of its rows.  Both
+    sides come from one pass over the records: rows are first gathered per
+    file (a hospital's rows of one file, a handful), then ``max_by`` picks
+    each side's winning file per day.  Both steps are aggregations that
+    combine map-side, so a busy day never gathers in one task, and the
+    workbooks are parsed once.  Exploding the left rows, then the right rows
+    (outer), gives exactly the rows of a left join.
+    """
+    is_left = F.col("table_name").startswith(AVAILABILITY_PREFIX)
+    is_right = F.col("table_name").startswith(COVID_PREFIX)
+    measured = icu_measures_full(records, only_availability=False).where(is_left | is_right)
+    left_row = F.struct("capacity", "occupied", "available", "table_name", "key")
+    right_row = F.struct(to_capacity_decimal(F.element_at(F.col("values"), F.lit(COVID_COLUMN))).alias("covid_icu"))
+    day_keys = ["sheet", "hospital", "snapshot_date"]
+    per_file = measured.groupBy(*day_keys, "arrived_at", "key").agg(
+        F.collect_list(F.when(is_left, left_row)).alias("left_rows"),
+        F.collect_list(F.when(is_right, right_row)).alias("right_rows"))
+    order = F.struct("arrived_at", "key")
+    per_day = per_file.groupBy(*day_keys).agg(
+        F.max_by("left_rows", F.when(F.size("left_rows") > 0, order)).alias("left_rows"),
+        F.max_by("right_rows", F.when(F.size("right_rows") > 0, order)).alias("right_rows"))
+    lefts = per_day.where(F.col("left_rows").isNotNull()).select(
+        *day_keys, F.explode("left_rows").alias("l"), "right_rows")
+    joined = lefts.select(*day_keys, "l", F.explode_outer("right_rows").alias("r"))
+    return joined.select(F.col("sheet").alias("region"), "hospital", "snapshot_date", "l.capacity", "l.occupied",
+                         "l.available", "r.covid_icu", "l.table_name", "l.key")
 
 
 def icu_report(joined: DataFrame, report_date: str, region: str = DEFAULT_REGION) -> DataFrame:
@@ -255,8 +275,10 @@ def capacity_csv_ingest(csv_files: DataFrame, duplicates: DataFrame | None = Non
         files = files.join(duplicates, ["key", "arrived_at", "md5"], "left_anti")
     keyed = files.select(csv_type(F.col("key")).alias("type"), utc_date(F.col("arrived_at")).alias("day"),
                          base_name(F.col("key")).alias("name"), "key", "arrived_at", "content")
-    w = Window.partitionBy("type", "day", "name").orderBy(F.col("arrived_at").desc(), F.col("content").desc())
-    return keyed.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    # max_by combines map-side, so a name reused by many files never gathers in one task.
+    latest = keyed.groupBy("type", "day", "name").agg(
+        F.max_by(F.struct("key", "arrived_at", "content"), F.struct("arrived_at", "content")).alias("_f"))
+    return latest.select("type", "day", "name", "_f.key", "_f.arrived_at", "_f.content")
 
 
 def capacity_csv_rows(filed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ aggregation).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.time import iso_instant, utc_month
@@ -137,11 +137,14 @@ def bundle_ambiguity_report(raw: DataFrame) -> DataFrame:
 def latest_bundle_per_message(raw: DataFrame) -> DataFrame:
     """Keep, per message_id, only the bundle with the latest written_at (ties: greatest text).
 
-    One exchange by message_id; messages have few writes each, so no
-    partition of the window grows with the table.
+    ``max_by`` keeps one candidate per message in each map task before the
+    exchange, so a message replayed many times costs no more than one row
+    per task.
     """
-    w = Window.partitionBy("message_id").orderBy(F.col("written_at").desc(), F.col("bundle").desc())
-    return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    cols = raw.columns
+    latest = raw.groupBy("message_id").agg(
+        F.max_by(F.struct(*cols), F.struct("written_at", "bundle")).alias("_b"))
+    return latest.select(*[F.col("_b").getField(c).alias(c) for c in cols])
 
 
 def clinical_person_upsert(existing: DataFrame, update: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="carelake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    # spark.checkpoint.dir is fixed once the session starts; the context's
+    # checkpoint folder is what later calls read back.
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
