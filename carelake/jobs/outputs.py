@@ -63,8 +63,7 @@ def fhir_delivery(spark: SparkSession, root: str, transport=delivery.accept_all,
     """Deliver every transaction payload once and store the outcomes exactly once."""
     folder = work_folder(spark, "fhir_delivery")
     outcomes_path = os.path.join(folder, "outcomes")
-    payloads = delivery.transaction_bundle(read_table(spark, root, "fhir_bundles")).dropDuplicates(
-        ["message_id", "filename"])
+    payloads = delivery.transaction_bundle(read_table(spark, root, "fhir_bundles"), latest_only=True)
     outcomes = delivery.deliver(payloads, transport, rate_per_second, tasks)
     outcomes.write.mode("append").parquet(outcomes_path)
     return spark.read.parquet(outcomes_path)

@@ -34,8 +34,15 @@ RAW_ENTRIES = T.StructType([
 ])
 
 
-def _raw_entries(raw: DataFrame) -> DataFrame:
-    """Distinct bundle rows whose shape is OK, with their entries as JSON text."""
+def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
+    """Distinct bundle rows whose shape is OK, with their entries as JSON text.
+
+    With ``latest_only``, a replayed write replaces the earlier one: per
+    (message_id, filename) only the latest OK write is kept (ties: the greater
+    bundle text).  ``max_by`` keeps one candidate per key in each map task, so
+    a file name reused by many writes costs one row per task before the
+    exchange.
+    """
     distinct = raw.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])
     fr = F.from_json("bundle", RAW_ENTRIES).getField("fhirResource")
     parsed = distinct.select("message_id", bundle_filename(F.col("file_name")).alias("filename"),
@@ -43,12 +50,20 @@ def _raw_entries(raw: DataFrame) -> DataFrame:
     shape_ok = F.col("fr").isNotNull() & F.col("fr.entry").isNotNull() & F.forall(
         F.col("fr.entry"),
         lambda e: e.isNotNull() & F.coalesce(F.ltrim(e.getField("resource")).startswith("{"), F.lit(False)))
-    return parsed.where(shape_ok)
+    ok = parsed.where(shape_ok)
+    if not latest_only:
+        return ok
+    best = ok.groupBy("message_id", "filename").agg(
+        F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle")).alias("_w"))
+    return best.select("message_id", "filename", "_w.written_at", "_w.bundle", "_w.fr")
+
 
+def transaction_bundle(raw: DataFrame, latest_only: bool = False) -> DataFrame:
+    """Payload per OK bundle: fhirResource with its top-level type set to 'transaction'.
 
-def transaction_bundle(raw: DataFrame) -> DataFrame:
-    """Payload per OK bundle: fhirResource with its top-level type set to 'transaction'."""
-    ok = _raw_entries(raw)
+    With ``latest_only``, only the latest write of each bundle file becomes a payload.
+    """
+    ok = _raw_entries(raw, latest_only=latest_only)
     members = F.from_json(F.get_json_object("bundle", "$.fhirResource"), T.MapType(T.StringType(), T.VariantType()))
     kept = F.map_filter(members, lambda k, v: k != F.lit("type"))
     typed = F.map_concat(kept, F.create_map(F.lit("type"), F.parse_json(F.lit('"transaction"'))))
@@ -56,8 +71,9 @@ def transaction_bundle(raw: DataFrame) -> DataFrame:
 
 
 def resource_split(raw: DataFrame) -> DataFrame:
-    """One payload per entry; Compositions are not delivered and get status FAILED."""
-    ok = _raw_entries(raw)
+    """One payload per entry of the latest write of each bundle file; Compositions are not
+    delivered and get status FAILED."""
+    ok = _raw_entries(raw, latest_only=True)
     rows = ok.select("message_id", "filename", F.posexplode("fr.entry").alias("position", "e"))
     resource = F.col("e.resource")
     rtype = F.get_json_object(resource, "$.resourceType")

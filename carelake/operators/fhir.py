@@ -351,23 +351,32 @@ def clinical_tables(parsed: DataFrame) -> dict[str, DataFrame]:
 # Bundle-level reports (A1 to A3)
 # ---------------------------------------------------------------------------
 
+def _latest_per_bundle_file(out: DataFrame) -> DataFrame:
+    """One row per (message_id, filename): the latest write wins (ties: the greater bundle hash)."""
+    cols = [c for c in out.columns if c not in ("message_id", "filename")]
+    best = out.groupBy("message_id", "filename").agg(
+        F.max_by(F.struct(*cols), F.struct("written_at", "bundle_hash")).alias("_r"))
+    kept = [c for c in cols if c not in ("written_at", "bundle_hash")]
+    return best.select("message_id", "filename", *[F.col("_r").getField(c).alias(c) for c in kept])
+
+
 def bundle_composition(parsed: DataFrame) -> DataFrame:
     ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "doc_id", "doc_type", "n_compositions",
                      F.col("composition_valid").alias("valid"))
-    return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
+    return _latest_per_bundle_file(out)
 
 
 def bundle_organizations(parsed: DataFrame) -> DataFrame:
     ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "orgName", "n_organizations", F.col("organization_valid").alias("valid"))
-    return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
+    return _latest_per_bundle_file(out)
 
 
 def bundle_subject(parsed: DataFrame) -> DataFrame:
     ctx = ok_context(parsed)
     out = ctx.select(*BUNDLE_KEY, "person_id", "encounter_id", "n_patients", "n_encounters")
-    return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
+    return _latest_per_bundle_file(out)
 
 
 def flatten(raw: DataFrame) -> dict[str, DataFrame]:
