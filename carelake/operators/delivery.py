@@ -38,23 +38,24 @@ def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     """Distinct bundle rows whose shape is OK, with their entries as JSON text.
 
     With ``latest_only``, a replayed write replaces the earlier one: per
-    (message_id, filename) only the latest OK write is kept (ties: the greater
-    bundle text).  ``max_by`` keeps one candidate per key in each map task, so
-    a file name reused by many writes costs one row per task before the
-    exchange.
+    (message_id, filename) only the latest OK write is kept, ties broken by
+    the same row hash the clinical reports use, so both pick the same write.
+    ``max_by`` keeps one candidate per key in each map task, so a file name
+    reused by many writes costs one row per task before the exchange.
     """
     distinct = raw.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])
     fr = F.from_json("bundle", RAW_ENTRIES).getField("fhirResource")
     parsed = distinct.select("message_id", bundle_filename(F.col("file_name")).alias("filename"),
-                             "written_at", "bundle", fr.alias("fr"))
+                             "written_at", "bundle", fr.alias("fr"),
+                             F.xxhash64("message_id", "file_name", "written_at", "bundle").alias("bundle_hash"))
     shape_ok = F.col("fr").isNotNull() & F.col("fr.entry").isNotNull() & F.forall(
         F.col("fr.entry"),
         lambda e: e.isNotNull() & F.coalesce(F.ltrim(e.getField("resource")).startswith("{"), F.lit(False)))
     ok = parsed.where(shape_ok)
     if not latest_only:
-        return ok
+        return ok.drop("bundle_hash")
     best = ok.groupBy("message_id", "filename").agg(
-        F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle")).alias("_w"))
+        F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle_hash")).alias("_w"))
     return best.select("message_id", "filename", "_w.written_at", "_w.bundle", "_w.fr")
 
 
