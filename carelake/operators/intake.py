@@ -270,3 +270,48 @@ FROM (SELECT request_id,
                   THEN TRY(from_base64(body)) END AS content
       FROM uploads)
 """
+
+# Each message's first delivery, then one row per element of its Records array.
+_NOTIFICATION_RECORDS_CTE = """
+first_delivery AS (
+    SELECT message_id, body, sent_at FROM queue_messages
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY sent_at, receipt_handle) = 1
+),
+records AS (
+    SELECT message_id, sent_at, body::JSON -> 'Records' AS r FROM first_delivery
+    WHERE json_valid(body) AND json_type(body::JSON -> 'Records') = 'ARRAY'
+),
+events AS (
+    SELECT CASE WHEN p = 0 THEN message_id ELSE message_id || '#' || p::VARCHAR END AS message_id,
+           message_id AS source_message_id, p::INTEGER AS position,
+           r -> p ->> 'eventSource' AS event_source, r -> p ->> 'eventTime' AS event_time,
+           r -> p -> 's3' -> 'bucket' ->> 'name' AS bucket, r -> p -> 's3' -> 'object' ->> 'key' AS key,
+           (r -> p -> 's3' -> 'object' ->> 'size')::BIGINT AS size, sent_at
+    FROM records, range(json_array_length(r)::BIGINT) AS t(p)
+),
+file_records AS (
+    SELECT message_id, bucket, url_decode(replace(key, '+', ' ')) AS key,
+           split_part(url_decode(replace(key, '+', ' ')), '/', -1) AS file_name, size
+    FROM events WHERE event_source = 'aws:s3'
+)
+"""
+
+NOTIFICATION_UNWRAP_SQL = "WITH " + _NOTIFICATION_RECORDS_CTE + "SELECT * FROM events"
+
+FILE_RECORDS_SQL = "WITH " + _NOTIFICATION_RECORDS_CTE + "SELECT * FROM file_records"
+
+MESSAGE_DEDUP_SQL = "WITH " + _NOTIFICATION_RECORDS_CTE + """
+SELECT message_id, body, sent_at, 'IN_PROGRESS' AS status FROM first_delivery AS q
+WHERE NOT EXISTS (SELECT 1 FROM status_events AS s WHERE s.message_id = q.message_id)
+"""
+
+MISSING_LANDINGS_SQL = "WITH " + _NOTIFICATION_RECORDS_CTE + """,
+announced AS (SELECT bucket, key, min(message_id) AS record_id FROM file_records GROUP BY bucket, key),
+arrived AS (SELECT bucket, key, arg_min(message_id, (arrived_at, message_id)) AS landed_id
+            FROM landed_documents GROUP BY bucket, key)
+SELECT CASE WHEN a.landed_id IS NULL THEN 'not_landed' ELSE 'not_announced' END AS side,
+       coalesce(n.bucket, a.bucket) AS bucket, coalesce(n.key, a.key) AS key,
+       coalesce(n.record_id, a.landed_id) AS message_id
+FROM announced AS n FULL OUTER JOIN arrived AS a ON n.bucket = a.bucket AND n.key = a.key
+WHERE n.record_id IS NULL OR a.landed_id IS NULL
+"""

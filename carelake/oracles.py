@@ -15,6 +15,10 @@ def all_sql() -> dict[str, str]:
         "landing_scan": intake.LANDING_SCAN_SQL,
         "compressed_gate": intake.COMPRESSED_GATE_SQL,
         "upload_decode": intake.UPLOAD_DECODE_SQL,
+        "notification_unwrap": intake.NOTIFICATION_UNWRAP_SQL,
+        "file_records": intake.FILE_RECORDS_SQL,
+        "message_dedup": intake.MESSAGE_DEDUP_SQL,
+        "missing_landings": intake.MISSING_LANDINGS_SQL,
         "status_ledger": state.STATUS_LEDGER_SQL,
         "ledger_upsert": state.STATUS_LEDGER_SQL,
         "status_ledger_stream": state.STATUS_LEDGER_SQL,
