@@ -327,3 +327,28 @@ SELECT d.message_id, l.latest AS latest_status,
        CASE WHEN l.latest = 'VALID' THEN l.latest ELSE 'FAILED' END AS status
 FROM (SELECT DISTINCT message_id FROM landed_documents) d LEFT JOIN latest l USING (message_id)
 """
+
+# The timestamp is the finalize_backlog job's default as_of.
+FINALIZE_BACKLOG_SQL = """
+WITH files AS (SELECT message_id, key, min(arrived_at) AS first_arrived FROM landed_documents GROUP BY message_id, key),
+latest AS (SELECT message_id, arg_max(status, seq) AS latest FROM status_events GROUP BY message_id)
+SELECT f.message_id, f.key, l.latest,
+       CASE WHEN l.latest = 'COMPLETED' THEN 'COMPLETED' WHEN l.latest IN ('FAILED', 'DUPLICATED') THEN 'FAILED' END AS outcome,
+       coalesce(l.latest = 'COMPLETED', false) AS retired,
+       floor((epoch_us(TIMESTAMPTZ '2022-01-01 00:00:00+00') - epoch_us(f.first_arrived)) / 86400000000)::INTEGER AS age_days
+FROM files AS f LEFT JOIN latest AS l USING (message_id)
+"""
+
+FAILURE_REASON_COUNTS_SQL = """
+WITH per AS (
+    SELECT message_id,
+           arg_max({'status': status, 'error': error, 'creation_date': creation_date}, seq) AS last,
+           arg_max(status, seq) FILTER (WHERE status <> 'FAILED') AS stage
+    FROM status_events GROUP BY message_id
+)
+SELECT date_trunc('month', to_timestamp(last.creation_date))::DATE AS month, stage,
+       CASE WHEN json_valid(last.error) THEN last.error::JSON ->> 'Cause' END AS cause,
+       count(DISTINCT message_id) AS n_messages
+FROM per WHERE last.status = 'FAILED'
+GROUP BY ALL
+"""

@@ -24,6 +24,8 @@ def all_sql() -> dict[str, str]:
         "status_ledger_stream": state.STATUS_LEDGER_SQL,
         "ledger_status_counts": state.LEDGER_STATUS_COUNTS_SQL,
         "hash_release": state.HASH_RELEASE_SQL,
+        "finalize_backlog": state.FINALIZE_BACKLOG_SQL,
+        "failure_reason_counts": state.FAILURE_REASON_COUNTS_SQL,
         "stage_gate": state.STAGE_GATE_SQL,
         "file_name_topk": intake_reports.FILE_NAME_TOPK_SQL,
         "duplicate_content_groups": intake_reports.DUPLICATE_CONTENT_GROUPS_SQL,
