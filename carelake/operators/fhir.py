@@ -239,8 +239,17 @@ def _explode_codings(accepted: DataFrame, resource_type: str) -> DataFrame:
 
 
 def _finish(rows: DataFrame, cols: list, keys: list[str]) -> DataFrame:
-    """Drop exact-repeat bundles by their compact key, then project the table."""
-    return rows.dropDuplicates(BUNDLE_KEY + keys).select(*cols)
+    """Project the table, dropping the copies that exact-repeat bundle rows produce.
+
+    Rows of one bundle differ in their entry (and coding) positions, so the
+    compact bundle key, the positions and the output columns together are
+    distinct except for such copies.  A plain ``distinct`` over them needs no
+    aggregate buffers, so it stays a hash aggregation combined map-side.
+    """
+    key_cols = [F.col(k).alias(f"_key{i}") for i, k in enumerate(BUNDLE_KEY + keys)]
+    keyed = rows.select(*key_cols, *cols)
+    names = keyed.columns[len(key_cols):]
+    return keyed.distinct().select(*names)
 
 
 def _tail() -> list:

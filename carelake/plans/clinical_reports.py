@@ -23,9 +23,16 @@ def _patient(col: str = "person_id"):
 
 
 def diagnosis_patients_per_org(raw: DataFrame) -> DataFrame:
-    """Distinct patients per (orgName, dxcode) over accepted bundles."""
-    cond = fhir.conditions(parse_bundles(raw))
-    return cond.groupBy("orgName", "dxcode").agg(F.count_distinct("person_id").alias("n_patients"))
+    """Distinct patients per (orgName, dxcode) over accepted bundles.
+
+    Exact-repeat bundles cannot change a distinct count, so the condition
+    rows go straight from the explode into the aggregation, with no dedupe
+    shuffle.
+    """
+    accepted = fhir.accepted_bundles(parse_bundles(raw))
+    rows = fhir._explode_codings(accepted, "Condition").select(
+        "orgName", F.col("c.code").alias("dxcode"), "person_id")
+    return rows.groupBy("orgName", "dxcode").agg(F.count_distinct("person_id").alias("n_patients"))
 
 
 def _with_written_at(raw: DataFrame, table: str) -> DataFrame:
@@ -38,9 +45,9 @@ def _with_written_at(raw: DataFrame, table: str) -> DataFrame:
             F.col("c.code").alias("dxcode"), F.col("c.system").alias("dxsystem")),
         "person": lambda a: fhir.person_rows(a),
     }
-    rows = builders[table](accepted)
-    keys = ["entry_pos", "coding_pos"] if table == "conditions" else ["entry_pos"]
-    return rows.dropDuplicates(BUNDLE_KEY + keys)
+    # The rows carry the compact bundle key and their positions, so only the
+    # copies from exact-repeat bundles are equal; distinct is a hash aggregation.
+    return builders[table](accepted).distinct()
 
 
 def diagnosis_monthly_counts(raw: DataFrame) -> DataFrame:
@@ -53,7 +60,10 @@ def diagnosis_monthly_counts(raw: DataFrame) -> DataFrame:
 
 
 def medication_patient_counts(raw: DataFrame) -> DataFrame:
-    meds = fhir.medications(parse_bundles(raw))
+    """Distinct patients and documents per medication code; repeats cannot change them, so no dedupe."""
+    accepted = fhir.accepted_bundles(parse_bundles(raw))
+    meds = fhir._explode_codings(accepted, "Medication").select(
+        F.col("c.code").alias("code"), F.col("c.display").alias("drug_name"), "person_id", "message_id")
     return meds.groupBy("code", "drug_name").agg(
         F.count_distinct(_patient()).alias("n_patients"),
         F.count_distinct("message_id").alias("n_documents"),
@@ -131,7 +141,7 @@ def bundle_ambiguity_report(raw: DataFrame) -> DataFrame:
     kept = accepted.where((F.col("n_patients") != 1) | ((F.col("n_encounters") > 1) & any_other))
     out = kept.select(*BUNDLE_KEY, "n_patients", "n_encounters", "person_id", "encounter_id",
                       misattributed.cast("bigint").alias("n_misattributed"))
-    return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
+    return out.distinct().drop("written_at", "bundle_hash")
 
 
 def latest_bundle_per_message(raw: DataFrame) -> DataFrame:
