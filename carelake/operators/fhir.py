@@ -214,7 +214,8 @@ def build_datasets(parsed: DataFrame) -> DataFrame:
         count("n_medications").alias("n_medications"),
         count("n_observations").alias("n_observations"),
     )
-    return out.dropDuplicates(BUNDLE_KEY).drop("written_at", "bundle_hash")
+    # Every column follows from the bundle row, so distinct drops exactly the exact repeats.
+    return out.distinct().drop("written_at", "bundle_hash")
 
 
 # ---------------------------------------------------------------------------

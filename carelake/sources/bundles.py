@@ -136,4 +136,5 @@ def parse_bundles(raw: DataFrame) -> DataFrame:
 def bundle_scan(raw: DataFrame) -> DataFrame:
     """One row per distinct raw bundle row with its shape verdict."""
     scanned = parse_bundles(raw).drop("entries")
-    return scanned.dropDuplicates(BUNDLE_KEY).drop("bundle_hash")
+    # Every column follows from the bundle row, so distinct drops exactly the exact repeats.
+    return scanned.distinct().drop("bundle_hash")
