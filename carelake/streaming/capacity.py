@@ -44,12 +44,13 @@ class CapacityIngest:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    def _prior(self) -> tuple[DataFrame, DataFrame]:
+    def _prior(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
         registry, events = self.registry, self.events
-        if changelog.exists(self.spark, self.path("claims")):
-            registry = registry.unionByName(changelog.read_all(self.spark, self.path("claims")).drop("batch_id"))
-        if changelog.exists(self.spark, self.path("run_log")):
-            ours = changelog.read_all(self.spark, self.path("run_log")).select(
+        if changelog.exists(self.spark, self.path("claims"), before=batch_id):
+            registry = registry.unionByName(
+                changelog.read_all(self.spark, self.path("claims"), before=batch_id).drop("batch_id"))
+        if changelog.exists(self.spark, self.path("run_log"), before=batch_id):
+            ours = changelog.read_all(self.spark, self.path("run_log"), before=batch_id).select(
                 F.col("key").alias("message_id"), (F.lit(10**15) + F.col("batch_id")).alias("seq"), "status")
             events = events.unionByName(ours)
         return registry, events
@@ -60,7 +61,7 @@ class CapacityIngest:
         files = batch.join(routed_keys, "key").withColumn("md5", F.md5("content"))
         writers.write_partitioned(writers.workbook_archive_rows(files, self.run_date).withColumn("batch_id", F.lit(batch_id)),
                                   self.path("raw_archive"), ["year", "month", "day", "batch_id"])
-        registry, events = self._prior()
+        registry, events = self._prior(batch_id)
         verdicts = state.feed_dedup(files.select("key", "arrived_at", "md5"), registry, events)
         dated = capacity.snapshot_date(files.where(F.col("kind") == "workbook").select("key", "arrived_at", "md5"))
         unreadable = wb.unreadable_workbooks(files.where(F.col("kind") == "workbook")).select("key").distinct()

@@ -17,23 +17,32 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id").parquet(path))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds at least one written batch (any Hadoop file system)."""
+def exists(spark: SparkSession, path: str, before: int | None = None) -> bool:
+    """True when ``path`` holds a written batch (one before ``before``, if given), on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    return any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(hpath))
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+    return any(before is None or i < before for i in ids)
 
 
-def read_all(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_all(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Every written row; with ``before``, only rows of earlier batches.
 
+    A batch that reads state must pass its own id as ``before``: when it is
+    replayed after a failure, its own earlier output is then not mistaken for
+    prior state.  The filter prunes ``batch_id`` partitions.
+    """
+    rows = spark.read.parquet(path)
+    return rows if before is None else rows.where(F.col("batch_id") < F.lit(int(before)))
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The row of the highest batch per ``keys``."""
-    rows = read_all(spark, path)
+
+def latest(spark: SparkSession, path: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The row of the highest batch per ``keys`` (of batches before ``before``, if given)."""
+    rows = read_all(spark, path, before)
     value_cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     agg = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
     return agg.select(*keys, "_v.*")

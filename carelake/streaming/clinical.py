@@ -40,17 +40,17 @@ class ClinicalIngest:
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    def _prior_events(self) -> DataFrame:
-        if not changelog.exists(self.spark, self.path("ledger")):
+    def _prior_events(self, batch_id: int) -> DataFrame:
+        if not changelog.exists(self.spark, self.path("ledger"), before=batch_id):
             return self.events
-        ours = changelog.read_all(self.spark, self.path("ledger")).select(
+        ours = changelog.read_all(self.spark, self.path("ledger"), before=batch_id).select(
             "message_id", (F.lit(OWN_SEQ_BASE) + F.col("batch_id")).alias("seq"), "status")
         return self.events.unionByName(ours)
 
-    def _prior_claims(self) -> DataFrame:
-        if not changelog.exists(self.spark, self.path("claims")):
+    def _prior_claims(self, batch_id: int) -> DataFrame:
+        if not changelog.exists(self.spark, self.path("claims"), before=batch_id):
             return self.registry
-        ours = changelog.read_all(self.spark, self.path("claims")).drop("batch_id")
+        ours = changelog.read_all(self.spark, self.path("claims"), before=batch_id).drop("batch_id")
         return self.registry.unionByName(ours)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +58,7 @@ class ClinicalIngest:
         writers.write_partitioned(
             writers.document_archive_rows(batch, self.run_date).withColumn("batch_id", F.lit(batch_id)),
             self.path("raw_archive"), ["year", "month", "day", "batch_id"])
-        prior = self._prior_events()
+        prior = self._prior_events(batch_id)
         seen = prior.select("message_id").distinct()
         fresh = batch.join(seen, "message_id", "left_anti")
         classified = intake.classify(fresh.select("message_id", "channel", "key", "arrived_at", "content"))
@@ -69,7 +69,7 @@ class ClinicalIngest:
         first = judged.where(F.col("status") == "VALID").groupBy("message_id").agg(
             F.min_by(F.struct("channel", "key", "arrived_at", "md5", "doc_format"),
                      F.struct("arrived_at", "key")).alias("f")).select("message_id", "f.*")
-        verdicts = state.content_dedup(first, self._prior_claims(), prior)
+        verdicts = state.content_dedup(first, self._prior_claims(batch_id), prior)
         changelog.write_batch(verdicts, self.path("verdicts"), batch_id)
         verdicts = spark.read.parquet(self.path("verdicts")).where(F.col("batch_id") == batch_id).drop("batch_id")
         claims = state.new_claims(verdicts, "owner_id", F.lit("document"), "document", F.lit(0))

@@ -24,8 +24,9 @@ class LedgerMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("message_id").distinct()
-        if changelog.exists(self.spark, self.path):
-            stored = changelog.latest(self.spark, self.path, ["message_id"]).join(touched, "message_id", "left_semi")
+        if changelog.exists(self.spark, self.path, before=batch_id):
+            stored = changelog.latest(self.spark, self.path, ["message_id"], before=batch_id).join(
+                touched, "message_id", "left_semi")
         else:
             stored = self.spark.createDataFrame(
                 [], "message_id string, status string, error string, last_seq bigint, n_events bigint, "
