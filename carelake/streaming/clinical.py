@@ -76,8 +76,9 @@ class ClinicalIngest:
         changelog.write_batch(claims, self.path("claims"), batch_id)
 
         leads = verdicts.where(F.col("verdict") == "LEAD").select("message_id")
+        # The lead is the exact landed row that ``first`` chose; only exact copies of it remain to drop.
         lead_docs = fresh.join(leads, "message_id", "left_semi").join(
-            first.select("message_id", "key", "doc_format"), ["message_id", "key"])
+            first.select("message_id", "key", "arrived_at", "doc_format"), ["message_id", "key", "arrived_at"])
         lead_docs = lead_docs.dropDuplicates(["message_id"])
         bundles = convert.convert_documents(lead_docs)
         changelog.write_batch(bundles, self.path("bundles"), batch_id)
@@ -102,8 +103,13 @@ class ClinicalIngest:
         follow = verdicts.where(F.col("verdict") == "FOLLOW").join(
             lead_outcome.select(F.col("message_id").alias("owner_id"), F.col("fail_stage").alias("lead_fail")),
             "owner_id", "left")
+        # Each message lands in exactly one branch: a message with a VALID row is judged by it; the
+        # others failed intake and take the reason of their earliest failed row.
+        failed_intake = judged.where(F.col("status") == "FAILED").join(
+            first.select("message_id"), "message_id", "left_anti")
         outcome_rows = [
-            judged.where(F.col("status") == "FAILED").groupBy("message_id").agg(F.first("reason").alias("reason"))
+            failed_intake.groupBy("message_id").agg(
+                F.min_by("reason", F.struct("arrived_at", "key")).alias("reason"))
             .select("message_id", F.lit("FAILED").alias("status"), "reason"),
             verdicts.where(F.col("verdict") == "DUPLICATED").select(
                 "message_id", F.lit("DUPLICATED").alias("status"), F.lit("duplicate").alias("reason")),
@@ -117,7 +123,7 @@ class ClinicalIngest:
         ledger = outcome_rows[0]
         for rows in outcome_rows[1:]:
             ledger = ledger.unionByName(rows)
-        changelog.write_batch(ledger.dropDuplicates(["message_id"]), self.path("ledger"), batch_id)
+        changelog.write_batch(ledger, self.path("ledger"), batch_id)
 
 
 def clinical_ingest(spark: SparkSession, landed_stream: DataFrame, registry: DataFrame, events: DataFrame,
