@@ -129,7 +129,8 @@ def processing_latency(events: DataFrame, accuracy: int = 20_000) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _owner_status(registry: DataFrame, events: DataFrame, scope: str) -> DataFrame:
-    claims = registry.where(F.col("scope") == scope).select("md5", "owner_id").dropDuplicates(["md5"])
+    # Registry rows equal in (md5, scope) are copies, so distinct leaves one claim per hash.
+    claims = registry.where(F.col("scope") == scope).select("md5", "owner_id").distinct()
     owners = latest_status(events).withColumnRenamed("message_id", "owner_id")
     return claims.join(owners, "owner_id", "left").select(
         "md5", F.col("owner_id").alias("registered_owner"), F.col("latest").alias("owner_status"))
