@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import capacity, state
+from carelake.session import checkpoint_dir
 from carelake.sources import workbooks as wb
 from carelake.sources.tables import read_table
 
@@ -87,11 +88,14 @@ def icu_report(spark: SparkSession, root: str, report_date: str | None = None,
     joined = capacity.capacity_join(capacity.sheet_records_full(_t(spark, root, "workbooks")))
     if report_date is not None:
         return capacity.icu_report(joined, report_date, region)
-    # Sum per hospital and day first, then keep the latest day.  The one-row
-    # date frame is safe to broadcast.
+    # Sum per hospital and day first, then keep the latest day.  The daily
+    # sums (one row per hospital and day) are checkpointed, so the workbooks
+    # are parsed once although both the date and the rows are read from them.
+    # The one-row date frame is safe to broadcast.
     measures = ["capacity", "occupied", "available", "covid_icu"]
+    checkpoint_dir(spark)
     daily = joined.where(F.col("region") == region).groupBy("hospital", "snapshot_date").agg(
-        *[F.sum(c).cast(capacity.CAPACITY_DECIMAL).alias(c) for c in measures])
+        *[F.sum(c).cast(capacity.CAPACITY_DECIMAL).alias(c) for c in measures]).checkpoint(eager=True)
     latest = daily.agg(F.max("snapshot_date").alias("_report_date"))
     day = daily.join(F.broadcast(latest), daily.snapshot_date == latest._report_date)
     return day.select("hospital", *measures)
