@@ -68,6 +68,11 @@ def file_date_filter(spark: SparkSession, root: str, report_date: str | None = N
     recs = capacity.sheet_records(_t(spark, root, "workbooks"))
     if report_date is not None:
         return capacity.file_date_filter(recs, report_date)
+    # The compact records are checkpointed so that finding the latest date and
+    # keeping its records parse the workbooks once.  The one-row date frame
+    # is safe to broadcast.
+    checkpoint_dir(spark)
+    recs = recs.select("table_name", "key", "row_no", "hospital", "snapshot_date").checkpoint(eager=True)
     latest = _latest_snapshot_date(recs)
     picked = recs.join(F.broadcast(latest), recs.snapshot_date == latest._report_date)
     return picked.select("table_name", "key", "row_no", "hospital", F.col("snapshot_date").alias("file_date"))

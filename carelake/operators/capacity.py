@@ -159,17 +159,6 @@ def icu_measures(records: DataFrame) -> DataFrame:
     return icu_measures_full(records).select(*MEASURE_COLUMNS)
 
 
-def latest_per(frame: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest snapshot file per ``keys``: greatest arrived_at, then greatest key.
-
-    The winning file is found by aggregation and joined back, so each group
-    is reduced map-side.
-    """
-    winner = frame.groupBy(*keys).agg(F.max(F.struct("arrived_at", "key")).alias("_w"))
-    joined = frame.join(winner, keys)
-    return joined.where((F.col("_w.arrived_at") == F.col("arrived_at")) & (F.col("_w.key") == F.col("key"))).drop("_w")
-
-
 def capacity_join(records: DataFrame) -> DataFrame:
     """Each availability snapshot left-joined to the COVID ICU census of its region, hospital and day.
 
@@ -226,20 +215,36 @@ def region_icu_daily(joined: DataFrame) -> DataFrame:
 
 
 def hospital_reporting_gaps(measures: DataFrame) -> DataFrame:
-    """Calendar days between a hospital's first and last report with no record."""
-    days = measures.select("table_name", "hospital", "snapshot_date").distinct()
-    span = days.groupBy("table_name", "hospital").agg(F.min("snapshot_date").alias("lo"),
-                                                      F.max("snapshot_date").alias("hi"))
-    every = span.where(F.col("hi") > F.col("lo")).select(
-        "table_name", "hospital", F.explode(F.sequence("lo", "hi")).alias("missing_date"))
-    reported = days.withColumnRenamed("snapshot_date", "missing_date")
-    return every.join(reported, ["table_name", "hospital", "missing_date"], "left_anti")
+    """Calendar days between a hospital's first and last report with no record.
+
+    The days missing inside [first, last] are exactly those between two
+    consecutive reported days, so each gap is expanded from the previous
+    reported day (``lag``) without a second pass over the records.  A
+    hospital's window holds its distinct report days, bounded by the
+    calendar span, not by data volume.
+    """
+    days = measures.where(F.col("snapshot_date").isNotNull()).select(
+        "table_name", "hospital", "snapshot_date").distinct()
+    w = Window.partitionBy("table_name", "hospital").orderBy("snapshot_date")
+    steps = days.select("table_name", "hospital", "snapshot_date",
+                        F.lag("snapshot_date").over(w).alias("previous"))
+    gaps = steps.where(F.datediff("snapshot_date", "previous") > 1)
+    return gaps.select("table_name", "hospital", F.explode(F.sequence(
+        F.date_add("previous", 1), F.date_sub("snapshot_date", 1))).alias("missing_date"))
 
 
 def icu_capacity_changes(records: DataFrame) -> DataFrame:
-    """Each change of a hospital's non-null adult ICU capacity from one snapshot to the next."""
-    latest = latest_per(icu_measures_full(records), ["table_name", "hospital", "snapshot_date"])
-    known = latest.where(F.col("capacity").isNotNull()).select("table_name", "hospital", "snapshot_date", "capacity")
+    """Each change of a hospital's non-null adult ICU capacity from one snapshot to the next.
+
+    Per (table_name, hospital, snapshot_date) the latest file's capacity is
+    taken with ``max_by`` (greatest arrived_at, then key, then row), one
+    aggregation over one pass of the records.  The window per hospital then
+    holds one row per report day, bounded by the calendar span.
+    """
+    measured = icu_measures_full(records)
+    latest = measured.groupBy("table_name", "hospital", "snapshot_date").agg(
+        F.max_by("capacity", F.struct("arrived_at", "key", "row_no")).alias("capacity"))
+    known = latest.where(F.col("capacity").isNotNull())
     w = Window.partitionBy("table_name", "hospital").orderBy("snapshot_date")
     prev = known.select("*", F.lag("capacity").over(w).alias("previous"),
                         F.lag("snapshot_date").over(w).alias("previous_date"))
