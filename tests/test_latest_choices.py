@@ -135,3 +135,52 @@ def test_latest_csv_report_wins_per_name_and_day(spark):
     assert got == {("emr", "2020-08-09", "r.csv"): ("hhs/emr/r.csv", "b"),
                    ("hhs2", "2020-08-09", "r.csv"): ("hhs/other/r.csv", "c"),
                    ("emr", "2020-08-10", "r.csv"): ("hhs/emr/r.csv", "e")}
+
+
+def _timeline_records(seed: int):
+    """Made-up availability records over two weeks: skipped days, two files on one day, junk capacities."""
+    rnd = random.Random(100 + seed)
+    rows = []
+    for hospital in ["Alpha", "Beta", "Gamma"]:
+        for offset in sorted(rnd.sample(range(14), rnd.randint(1, 8))):
+            day = dt.date(2021, 5, 1) + dt.timedelta(days=offset)
+            for f in range(rnd.choice([1, 1, 2])):
+                key = f"{LEFT}x/{day}/{hospital}-{f}.xlsx"
+                arrived = dt.datetime(2021, 5, 1, 8) + dt.timedelta(days=offset, hours=rnd.choice([0, 1]))
+                values = {capacity.CAPACITY_COLUMN: rnd.choice(["10", "10", "12", "--", "8.5"]),
+                          capacity.AVAILABILITY_COLUMN: "1"}
+                rows.append((LEFT + "x", key, "x", day, arrived, 2, hospital, values))
+    return rows
+
+
+def test_gaps_and_capacity_changes_match_brute_force(spark):
+    schema = ("table_name string, key string, sheet string, snapshot_date date, arrived_at timestamp, "
+              "row_no int, hospital string, values map<string,string>")
+    for seed in range(3):
+        rows = _timeline_records(seed)
+        records = spark.createDataFrame(rows, schema)
+        by_hospital = {}
+        for r in rows:
+            by_hospital.setdefault(r[6], []).append(r)
+        want_gaps, want_changes = set(), set()
+        for hospital, hrows in by_hospital.items():
+            days = sorted({r[3] for r in hrows})
+            d = days[0]
+            while d < days[-1]:
+                if d not in days:
+                    want_gaps.add((hospital, d))
+                d += dt.timedelta(days=1)
+            previous = None
+            for day in days:
+                latest = max((r for r in hrows if r[3] == day), key=lambda r: (r[4], r[1]))
+                cap = _dec(latest[7][capacity.CAPACITY_COLUMN])
+                if cap is None:
+                    continue
+                if previous is not None and previous[1] != cap:
+                    want_changes.add((hospital, day, previous[0], previous[1], cap, cap - previous[1]))
+                previous = (day, cap)
+        gaps = {(r.hospital, r.missing_date) for r in capacity.hospital_reporting_gaps(records).collect()}
+        changes = {(r.hospital, r.snapshot_date, r.previous_date, r.previous, r.capacity, r.delta)
+                   for r in capacity.icu_capacity_changes(records).collect()}
+        assert gaps == want_gaps, seed
+        assert changes == want_changes, seed
