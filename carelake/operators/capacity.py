@@ -365,3 +365,20 @@ SELECT key, token, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) A
        CASE WHEN d IS NULL THEN 'QUARANTINED' ELSE 'OK' END AS status
 FROM p
 """
+
+# A CSV report is a duplicate when its hash is claimed in the capacity scope by an owner whose latest
+# status is COMPLETED; the rest are filed, latest arrival winning per type, day and name.
+CAPACITY_CSV_INGEST_SQL = """
+WITH owners AS (SELECT message_id, arg_max(status, seq) AS latest FROM status_events GROUP BY message_id),
+completed_hashes AS (
+    SELECT DISTINCT r.md5 FROM hash_registry AS r JOIN owners AS o ON o.message_id = r.owner_id
+    WHERE r.scope = 'capacity' AND o.latest = 'COMPLETED'
+),
+files AS (
+    SELECT CASE WHEN contains(key, 'emr') THEN 'emr' ELSE 'hhs2' END AS type, CAST(arrived_at AS DATE) AS day,
+           split_part(key, '/', -1) AS name, key, arrived_at, content
+    FROM feed_csv_files WHERE md5(content) NOT IN (SELECT md5 FROM completed_hashes)
+)
+SELECT type, day, name, key, arrived_at, content FROM files
+QUALIFY row_number() OVER (PARTITION BY type, day, name ORDER BY arrived_at DESC, content DESC) = 1
+"""

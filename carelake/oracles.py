@@ -31,4 +31,5 @@ def all_sql() -> dict[str, str]:
         "duplicate_content_groups": intake_reports.DUPLICATE_CONTENT_GROUPS_SQL,
         "feed_route": capacity.FEED_ROUTE_SQL,
         "snapshot_date": capacity.SNAPSHOT_DATE_SQL,
+        "capacity_csv_ingest": capacity.CAPACITY_CSV_INGEST_SQL,
     }
