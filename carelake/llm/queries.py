@@ -2,16 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from carelake.llm import divergence, host_trust, simhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelake.llm import divergence, host_trust, packing, simhash, site_style, toxicity
 from carelake.sources.tables import table_path
 
+# Folder of public tokenizer files.
+TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def _fold(parts: int) -> Column:
+    """Fixed fold of a document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _vocabulary(name: str, folder: str) -> bytes:
+    with open(os.path.join(folder, name), "rb") as file:
+        return file.read()
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length."""
+    texts = site_style.extract_main_text(_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; the texts of fold 0 are held out from training."""
+    documents = _table(spark, root, "documents")
+    model = toxicity.fit(documents, _table(spark, root, "labels").where(_fold(5) != 0))
+    return toxicity.toxic_scores(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizers: str = TOKENIZERS) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences, with a checksum of its ids."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json", tokenizers))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document under the distribution rules."""
     return divergence.quality_verdicts(_table(spark, root, "documents"))
