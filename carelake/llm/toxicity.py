@@ -3,8 +3,9 @@
 The features are densities: toxic vocabulary, how close it stands to second-
 person words, capitals, punctuation and disguised spellings.  The vocabulary
 is learned from labelled texts, as words and beginnings of words, so it covers
-inflected forms and any language that has labels.  Lexicon, trees and isotonic
-calibration each learn from their own third of the labelled sample.
+inflected forms and any language that has labels.  Half of the
+labelled sample serves the lexicon, a quarter the trees and a quarter the
+isotonic calibration, so none learns from texts that an earlier step has seen.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ class Training:
     # Beginnings of words that may enter the lexicon, in characters.
     prefixes: tuple[int, ...] = (3, 4, 5, 6)
     # A lexicon entry is in so many toxic texts at least, and so much likelier there (natural logarithm).
-    min_texts: int = 6
-    min_log_odds: float = 2.5
+    min_texts: int = 4
+    min_log_odds: float = 2.0
     max_lexicon: int = 5_000
     trees: int = 15
     depth: int = 3
@@ -178,14 +179,14 @@ def fit(documents: DataFrame, labels: DataFrame, how: Training = Training()) ->
     labels = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic"))
     place = F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) / (1 << 30)
     share = min(1.0, how.max_labelled / max(1, labels.count()))
-    sample = F.broadcast(labels.where(place < share).withColumn("part", F.pmod(F.xxhash64("labelled_id", F.lit(1)), F.lit(3))))
+    sample = F.broadcast(labels.where(place < share).withColumn("part", F.pmod(F.xxhash64("labelled_id", F.lit(1)), F.lit(4))))
     labelled = scratch.store(documents.join(sample, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic", "part"))
     classes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(classes) < 2:
         return Model(constant=float(next(iter(classes), 0)))
-    lexicon = _lexicon(labelled.where("part = 0"), how)
-    described = scratch.store(text_features(labelled.where("part > 0"), lexicon, how.prefixes))
-    tree_rows, calibration_rows = (described.where(F.col("part") == k).coalesce(2) for k in (1, 2))
+    lexicon = _lexicon(labelled.where("part < 2"), how)
+    described = scratch.store(text_features(labelled.where("part >= 2"), lexicon, how.prefixes))
+    tree_rows, calibration_rows = (described.where(F.col("part") == k).coalesce(2) for k in (2, 3))
     if any(rows.select("toxic").distinct().count() < 2 for rows in (tree_rows, calibration_rows)):
         return Model(constant=classes[1] / sum(classes.values()))
     ready = tree_rows.withColumn("features", array_to_vector("features"))
