@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import divergence, host_trust, packing, simhash, site_style, toxicity
+from carelake.llm import context_tree, divergence, host_trust, packing, simhash, site_style, toxicity
 from carelake.sources.tables import table_path
 
 # Folder of public tokenizer files.
@@ -60,3 +60,9 @@ def url_filter(spark: SparkSession, root: str) -> DataFrame:
 def simhash_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.simhash_groups(_table(spark, root, "documents"))
+
+
+def model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document; the texts of fold 2 of 7 are held out from the models."""
+    scores = context_tree.score_texts(_table(spark, root, "documents"), _fold(7) != 2)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
