@@ -9,11 +9,15 @@ next; when none fits whole, one is cut to fill the sequence.
 
 from __future__ import annotations
 
+import json
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,30 +36,59 @@ class Limits:
     waiting: int = 512
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts for vocabularies that never join words across white space.
 
-    Ids are kept per word, as little-endian unsigned 32-bit numbers, so a
-    repeated word costs one lookup.
+    Maps each word met so far to its ids, as little-endian unsigned 32-bit
+    numbers, so a repeated word costs one lookup.  Where the vocabulary splits
+    words by a pattern, printable ASCII words are split here and their parts
+    go straight to its merge model; every other word takes the whole way.
     """
 
-    def __init__(self, vocabulary: bytes, max_words: int = 600_000):
+    def __init__(self, vocabulary: bytes, max_words: int = 500_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.words: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
         self.max_words = max_words
+        described = json.loads(vocabulary)
+        self.special = [t["content"] for t in described["added_tokens"]]
+        steps = (described.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        plain = {n["type"] for n in (described.get("normalizer") or {}).get("normalizers", [])} == {"NFC", "Replace", "Lowercase"}
+        split = plain and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"]) if split else None
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if self.pattern and text.isascii() and text.isprintable() and not any(s in text for s in self.special):
+            text = text.lower()
+            found = b"".join(map(self._part, (text,) if text.isalpha() else self.pattern.findall(text)))
+        else:
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
+        return found
+
+    def _part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            found = [t.id for t in self.model.tokenize(part)]
+            ids = self.parts[part] = struct.pack(f"<{len(found)}I", *found)
+        return ids
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = [w for w in set(words) if w not in self.words]
-        if new:
-            if len(self.words) + len(new) > self.max_words:
-                self.words.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, words))
+        if len(self) > self.max_words:
+            self.clear()
+        if len(self.parts) > self.max_words:
+            self.parts.clear()
+        return b"".join(map(self.__getitem__, text.split()))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: bytes) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, which keeps the words it knows."""
+    return WordTokenizer(vocabulary)
 
 
 class Packer:
@@ -142,7 +175,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, end_id: int = 1, lim
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(vocabulary), Packer(limits)
+        tokenizer, packer = _tokenizer(vocabulary), Packer(limits)
         number, rows, size = TaskContext.get().partitionId() << 40, [], 0
 
         def table() -> pa.RecordBatch:
