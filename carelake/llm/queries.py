@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import context_tree, divergence, host_trust, packing, repeated_phrases, simhash, site_style, toxicity
+from carelake.llm import context_tree, divergence, host_trust, merge_dropout, nn_descent, packing, repeated_phrases, simhash, site_style, toxicity
 from carelake.sources.tables import table_path
 
 # Folder of public tokenizer files.
@@ -68,8 +68,18 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
+def dropout_pieces(spark: SparkSession, root: str, tokenizers: str = TOKENIZERS) -> DataFrame:
+    """Pieces of every document under seeded merge-dropout."""
+    return merge_dropout.encode_texts(_table(spark, root, "documents"), _vocabulary("piece_bpe_32k.model", tokenizers))
+
+
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses to passages of 50 words that earlier documents have, and a checksum of the rest."""
     kept = repeated_phrases.remove_repeats(_table(spark, root, "documents"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Number of links and near-duplicate group of every vector."""
+    return nn_descent.vector_groups(_table(spark, root, "embeddings"))

@@ -180,7 +180,7 @@ def fit(documents: DataFrame, labels: DataFrame, how: Training = Training()) ->
     place = F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) / (1 << 30)
     share = min(1.0, how.max_labelled / max(1, labels.count()))
     sample = F.broadcast(labels.where(place < share).withColumn("part", F.pmod(F.xxhash64("labelled_id", F.lit(1)), F.lit(4))))
-    labelled = scratch.store(documents.join(sample, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic", "part"))
+    labelled = scratch.store(documents.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("labelled_id")).select("text", "toxic", "part"))
     classes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(classes) < 2:
         return Model(constant=float(next(iter(classes), 0)))
