@@ -41,7 +41,7 @@ def iso_instant(text: Column) -> Column:
     """
     trimmed = F.trim(text)
     with_zone = F.when(trimmed.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
-    normalised = F.regexp_replace(with_zone, r"Z$", "+00:00")
+    normalised = F.regexp_replace(F.regexp_replace(with_zone, r"Z$", "+00:00"), r"([+-]\d{2})(\d{2})$", "$1:$2")
     return F.coalesce(
         F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")),
         F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),

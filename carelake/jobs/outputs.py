@@ -45,7 +45,7 @@ def dataset_sink(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DAT
     parsed = bundle_source.parse_bundles(read_table(spark, root, "fhir_bundles"))
     tables = fhir.clinical_tables(parsed)
     writers.write_clinical_tables(tables, folder, run_date)
-    written = {name: spark.read.parquet(os.path.join(folder, name)) for name in tables}
+    written = {name: spark.read.schema(table.schema).parquet(os.path.join(folder, name)) for name, table in tables.items()}
     return writers.dataset_counts(written, run_date)
 
 
@@ -75,7 +75,7 @@ def _sheet_rows_to_write(spark: SparkSession, root: str) -> DataFrame:
     dups = capacity_jobs.duplicate_capacity_files(spark, root)
     kept = dated.withColumn("md5", F.md5("content")).join(dups, ["key", "arrived_at", "md5"], "left_anti")
     routed = capacity.feed_route(kept.select("key")).dropDuplicates(["key"])
-    rows = wb.sheet_rows(kept.select("key", "content")).where(F.col("error").isNull())
+    rows = wb.sheet_rows(kept.select("key", "arrived_at", "content")).where(F.col("error").isNull())
     meta = kept.select("key", "year", "month", "day").dropDuplicates(["key"])
     return rows.join(meta, "key").join(routed, "key")
 
@@ -103,7 +103,7 @@ def partition_register(spark: SparkSession, root: str) -> DataFrame:
     parts = rows.select(F.concat(prefixes[F.col("feed")], table_suffix(F.col("sheet"))).alias("table_name"),
                         "feed", "sheet", "year", "month", "day").distinct()
     for t in parts.select("table_name", "feed", "sheet").distinct().collect():
-        writers.register_table(spark, t.table_name, os.path.join(path, f"feed={t.feed}", f"sheet={t.sheet}"))
+        writers.register_table(spark, t.table_name, os.path.join(path, writers.partition_folder(spark, "feed", t.feed), writers.partition_folder(spark, "sheet", t.sheet)))
     return parts.select("table_name", "year", "month", "day")
 
 

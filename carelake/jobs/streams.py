@@ -21,10 +21,15 @@ from carelake.streaming import ledger
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over one raw table (its schema taken from the table)."""
+    """A file stream over one raw table, be it one file or a folder of part files.
+
+    The braces make the path a pattern that matches just this name; a stream
+    takes a single file only by pattern.
+    """
     schema = read_table(spark, root, name).schema
+    folder, base = os.path.split(table_path(root, name))
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", os.path.basename(table_path(root, name))).parquet(root))
+            .parquet(os.path.join(folder, "{" + base + "}")))
 
 
 def document_arrivals_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

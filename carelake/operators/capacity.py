@@ -81,33 +81,27 @@ def snapshot_date(files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _unique_header(header: Column) -> Column:
-    """Blank header cells become col_<n>; repeated names get _2, _3 in order."""
-    idx = F.sequence(F.lit(0), F.size(header) - 1)
-    named = F.transform(idx, lambda i: F.when(F.get(header, i) == "", F.concat(F.lit("col_"), (i + 1).cast("string")))
-                        .otherwise(F.get(header, i)))
-    return F.transform(idx, lambda i: F.when(
-        i == 0, F.get(named, i)).otherwise(
-        F.when(F.array_contains(F.slice(named, 1, i), F.get(named, i)),
-               F.concat(F.get(named, i), F.lit("_"),
-                        (F.size(F.filter(F.slice(named, 1, i + 1), lambda x: x == F.get(named, i)))).cast("string")))
-        .otherwise(F.get(named, i))))
+    """Blank header cells become col_<n>; repeated names get the first free of _2, _3 and so on."""
+    named = F.transform(header, lambda c, i: F.when(c == "", F.concat(F.lit("col_"), (i + 1).cast("string"))).otherwise(c))
+
+    def free(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda n: F.concat(name, F.lit("_"), n.cast("string")))
+        return F.get(F.filter(numbered, lambda c: ~F.array_contains(taken, c)), 0)
+
+    return F.aggregate(named, F.array().cast("array<string>"), lambda taken, name: F.concat(
+        taken, F.array(F.when(F.array_contains(taken, name), free(taken, name)).otherwise(name))))
 
 
 def sheet_records_full(workbook_table: DataFrame) -> DataFrame:
     """Header-keyed records of dated, routed workbooks, with sheet, arrival and header kept."""
     dated = snapshot_date(workbook_table.select("key", "arrived_at", "content")).where(F.col("status") == "OK")
     routed = feed_route(dated.select("key")).dropDuplicates(["key"])
-    files = dated.select("key", "arrived_at", "snapshot_date", "content")
-    rows = wb.sheet_rows(files).where(F.col("error").isNull() & (F.col("row_no") >= 2) & F.col("header").isNotNull())
+    rows = wb.sheet_rows(dated.select("key", "arrived_at", "content")).where(F.col("error").isNull() & (F.col("row_no") >= 2) & F.col("header").isNotNull())
     names = _unique_header(F.col("header"))
-    width = F.size(F.col("header"))
-    values = F.map_from_arrays(names, F.transform(F.sequence(F.lit(0), width - 1),
-                                                  lambda i: F.coalesce(F.get(F.col("cells"), i), F.lit(""))))
-    recs = rows.select("key", "sheet", "sheet_index", "row_no", F.col("header"), names.alias("names"),
+    values = F.map_from_arrays(names, F.transform(F.col("header"), lambda _, i: F.coalesce(F.get(F.col("cells"), i), F.lit(""))))
+    recs = rows.select("key", "arrived_at", "sheet", "sheet_index", "row_no", F.col("header"), names.alias("names"),
                        F.coalesce(F.get(F.col("cells"), 0), F.lit("")).alias("hospital"), values.alias("values"))
-    meta = files.select("key", "arrived_at", "snapshot_date").dropDuplicates(["key", "arrived_at", "snapshot_date"])
-    meta = meta.groupBy("key").agg(F.max("arrived_at").alias("arrived_at"), F.first("snapshot_date").alias("snapshot_date"))
-    out = recs.join(meta, "key").join(routed, "key")
+    out = snapshot_date(recs).join(routed, "key")
     return out.select(
         F.concat(F.col("table_prefix"), table_suffix(F.col("sheet"))).alias("table_name"),
         "key", "feed", "sheet", "snapshot_date", "arrived_at", "row_no", "hospital", "values", "header", "names")

@@ -153,7 +153,7 @@ def _observation_invalid(r: Column) -> Column:
 
 def _n_codings(resources: Column) -> Column:
     return F.aggregate(resources, F.lit(0),
-                       lambda acc, r: acc + F.coalesce(F.size(r.getField("code").getField("coding")), F.lit(0)))
+                       lambda acc, r: acc + F.greatest(F.coalesce(F.size(r.getField("code").getField("coding")), F.lit(0)), F.lit(0)))
 
 
 def verdict_of(entries: Column) -> dict[str, Column]:

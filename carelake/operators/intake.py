@@ -149,6 +149,7 @@ def hl7_message_type_mix(landed: DataFrame) -> DataFrame:
         F.get(parts, 1).alias("trigger"),
         h["hl7_status"].alias("status"),
     )
+    rows = rows.where(F.col("message_code").isNotNull())
     return rows.groupBy("facility", "message_code", "trigger", "status").agg(
         F.count(F.lit(1)).alias("n_documents"))
 
@@ -159,7 +160,7 @@ def hl7_message_type_mix(landed: DataFrame) -> DataFrame:
 
 def decode_base64(body: Column) -> Column:
     """Standard base64 with '=' padding to a multiple of four; anything else gives null."""
-    shaped = (F.length(body) % 4 == 0) & body.rlike(r"^[A-Za-z0-9+/]*={0,2}$")
+    shaped = (F.length(body) % 4 == 0) & body.rlike(r"^[A-Za-z0-9+/]*={0,2}\z")
     return F.when(shaped, F.try_to_binary(body, F.lit("base64")))
 
 

@@ -98,11 +98,11 @@ def observation_abnormal_rates(raw: DataFrame) -> DataFrame:
         F.when(F.col("n_interpreted") > 0, F.col("n_abnormal") / F.col("n_interpreted")))
 
 
-def distinct_patients_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_patients_approx(raw: DataFrame, rsd: float = 0.008) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per (orgName, month).
 
     The sketch is merged map-side, so no group ever materialises its
-    patient ids; ``rsd`` 0.02 keeps the estimate well inside 5%.
+    patient ids; ``rsd`` 0.008 keeps the estimate well inside 5%.
     """
     persons = _with_written_at(raw, "person")
     return persons.groupBy("orgName", utc_month(F.col("written_at")).alias("month")).agg(

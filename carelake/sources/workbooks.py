@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHEET_ROWS = T.StructType([
     T.StructField("key", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()),
     T.StructField("sheet", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()),
     T.StructField("row_no", T.IntegerType()),
@@ -39,9 +40,8 @@ SHEET_ROWS = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-# Limits on what one workbook may unpack to.
-MAX_PART_BYTES = 256 * 1024 * 1024
-MAX_TOTAL_BYTES = 1024 * 1024 * 1024
+# Sheet rows handed to Spark at a time.
+ROWS_AT_ONCE = 2_000
 
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
@@ -74,9 +74,6 @@ def _local(name: str) -> str:
 
 
 def _read_part(zf: zipfile.ZipFile, name: str) -> bytes:
-    info = zf.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"part {name} is too large")
     return zf.read(name)
 
 
@@ -200,8 +197,6 @@ def read_workbook(content: bytes) -> list[tuple[str, int, list[tuple[int, list[s
     """All sheets of one workbook: (name, index, rows)."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-        if sum(i.file_size for i in zf.infolist()) > MAX_TOTAL_BYTES:
-            raise WorkbookError("workbook unpacks to too many bytes")
         shared = _shared_strings(zf)
         out = []
         for index, (name, path) in enumerate(_sheet_list(zf)):
@@ -215,24 +210,31 @@ def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in SHEET_ROWS.fields]
     for batch in batches:
         out = []
-        for key, content in zip(batch["key"], batch["content"]):
+        for key, arrived_at, content in zip(batch["key"], batch["arrived_at"], batch["content"]):
             try:
                 sheets = read_workbook(content)
             except WorkbookError as exc:
-                out.append((key, None, None, None, None, None, str(exc) or "unreadable"))
+                out.append((key, arrived_at, None, None, None, None, None, str(exc) or "unreadable"))
                 continue
             for name, index, rows in sheets:
-                by_no = dict(rows)
-                header = by_no.get(1)
+                header = next((cells for row_no, cells in reversed(rows) if row_no == 1), None)
                 for row_no, cells in rows:
                     if row_no >= 1:
-                        out.append((key, name, index, row_no, cells, header, None))
+                        out.append((key, arrived_at, name, index, row_no, cells, header, None))
+                    if len(out) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
         yield pd.DataFrame(out, columns=columns)
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
-    """Every sheet row after row 0 of every distinct (key, content), plus unreadable-file markers."""
-    distinct = workbooks.select("key", "content").dropDuplicates(["key", "content"])
+    """Every sheet row after row 0 of every distinct (key, content), plus unreadable-file markers.
+
+    Rows carry the latest arrival of their own content, where it is known.
+    """
+    arrived = F.col("arrived_at") if "arrived_at" in workbooks.columns else F.lit(None).cast("timestamp")
+    distinct = workbooks.select("key", "content", arrived.alias("arrived_at")).groupBy("key", "content").agg(
+        F.max("arrived_at").alias("arrived_at"))
     return distinct.mapInPandas(_split_batches, SHEET_ROWS)
 
 

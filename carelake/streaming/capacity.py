@@ -88,7 +88,7 @@ class CapacityIngest:
         changelog.write_batch(state.new_claims(claims, "key", F.substring_index("key", "/", -1), "capacity",
                                                F.lit(0)), self.path("claims"), batch_id)
         kept = files.join(done, ["key", "arrived_at"], "left_semi").where(F.col("kind") == "workbook")
-        rows = wb.sheet_rows(kept.select("key", "content")).where(F.col("error").isNull())
+        rows = wb.sheet_rows(kept.select("key", "arrived_at", "content")).where(F.col("error").isNull())
         meta = capacity.snapshot_date(kept.select("key")).select("key", "year", "month", "day").dropDuplicates(["key"])
         writers.write_sheet_csvs(writers.sheet_csv_lines(rows.join(meta, "key").join(routed_keys, "key")),
                                  self.path("sheets"))
