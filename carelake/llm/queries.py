@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import context_tree, divergence, host_trust, merge_dropout, nn_descent, packing, repeated_phrases, simhash, site_style, toxicity
+from carelake.llm.storage import read_table
 from carelake.sources.tables import table_path
 
 # Folder of public tokenizer files.
@@ -15,7 +16,7 @@ TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return read_table(spark, table_path(root, name))
 
 
 def _fold(parts: int) -> Column:

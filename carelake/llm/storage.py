@@ -7,11 +7,24 @@ and gives the optimizer exact sizes, so that only small tables are broadcast.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+import carelake
 from carelake.session import work_folder
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table that Python workers will go through.
+
+    Unless the session says otherwise, workers import this library from the
+    folder in which the driver process found it.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(carelake.__file__).resolve().parent.parent))
+    return spark.read.parquet(path)
+
+
 class Scratch:
     """Tables that one run writes under the folder of ``spark.checkpoint.dir``."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import divergence, packing, repeated_phrases, simhash, toxicity
-from carelake.llm.storage import Scratch
+from carelake.llm.storage import Scratch, read_table
 from carelake.sources.tables import table_path
 
 
@@ -65,7 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
     scratch = Scratch(spark, "pipeline")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = read_table(spark, table_path(sf_dir, "documents"))
     for _, stage in STAGES:
         docs = scratch.store(stage(spark, docs, sf_dir))
     return docs
