@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,17 @@ SPACE = "▁"
 # Pieces with lower scores exist for user symbols, not for merges.
 _MIN_SCORE = -1e8
 _MASK = (1 << 64) - 1
+# Runs of letters and of other characters.
+_RUNS = regex.compile(r"\p{L}+|\P{L}+")
 
 
 class PieceEncoder(dict):
-    """Maps words (what stands between two spaces) to their ids as little-endian unsigned 32-bit numbers."""
+    """Maps words (what stands between two spaces) to their ids as little-endian unsigned 32-bit numbers.
+
+    Where no piece of the vocabulary joins letters to other characters, the
+    runs of a word are merged one by one, so a word met with new punctuation
+    is not merged again.  Runs inside a word are kept under a leading space.
+    """
 
     def __init__(self, model: bytes, dropout: float, seed: int, max_words: int = 300_000):
         super().__init__()
@@ -45,6 +53,7 @@ class PieceEncoder(dict):
                 self.ids[piece] = i
                 if processor.get_score(i) > _MIN_SCORE:
                     self.scores[piece] = processor.get_score(i)
+        self.by_runs = all(len(_RUNS.findall(p.lstrip(SPACE))) < 2 for p in self.scores)
         self.limit, self.key, self.max_words = int(dropout * (1 << 32)), (seed * 0x9E3779B97F4A7C15 + 1) & _MASK, max_words
 
     def _skipped(self, word: int, left: int, pair: str) -> bool:
@@ -52,9 +61,11 @@ class PieceEncoder(dict):
         return ((h ^ h >> 29) * 0x94D049BB133111EB & _MASK) >> 32 < self.limit
 
     def pieces(self, word: str) -> list[str]:
-        """The word's pieces, with its leading space."""
+        """Pieces of a word with its leading space, or of a run inside a word."""
         # The space sign itself may stand in a text; it is no space there and stays alone.
-        symbols: list[str | None] = [SPACE, *(c if c != SPACE else "\0" + c for c in word)]
+        symbols: list[str | None] = [c if c != SPACE else "\0" + c for c in word.removeprefix(" ")]
+        if word[:1] != " ":
+            symbols.insert(0, SPACE)
         n, scores = len(symbols), self.scores
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         name = zlib.crc32(word.encode("utf-8", "replace"))
@@ -77,6 +88,9 @@ class PieceEncoder(dict):
         return [s for s in symbols if s is not None]
 
     def __missing__(self, word: str) -> bytes:
+        if self.by_runs and len(runs := _RUNS.findall(word, word[:1] == " ")) > 1:
+            self[word] = ids = self[runs[0]] + b"".join([self[" " + run] for run in runs[1:]])
+            return ids
         found: list[int] = []
         for piece in self.pieces(word):
             known = self.ids.get(piece)
@@ -93,7 +107,7 @@ class PieceEncoder(dict):
 @lru_cache(maxsize=8)
 def _encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, which keeps the words it knows."""
-    return PieceEncoder(model, dropout, seed, 150_000)
+    return PieceEncoder(model, dropout, seed)
 
 
 def encode_texts(documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1, variants: int = 4) -> DataFrame:
