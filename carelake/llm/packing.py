@@ -36,12 +36,24 @@ class Limits:
     waiting: int = 512
 
 
+def _byte_signs() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: itself if visible, else one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
+_BYTE_SIGNS = _byte_signs()
+# Printable ASCII and the composed Latin letters, whose lower case and normal form need no context.
+_LATIN = regex.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u0148\u014a-\u017e]*")
+
+
 class WordTokenizer(dict):
     """Token ids of whole texts for vocabularies that never join words across white space.
 
     Maps each word met so far to its ids, as little-endian unsigned 32-bit
     numbers, so a repeated word costs one lookup.  Where the vocabulary splits
-    words by a pattern, printable ASCII words are split here and their parts
+    words by a pattern, words of ASCII and Latin letters are split here and their parts
     go straight to its merge model; every other word takes the whole way.
     """
 
@@ -62,7 +74,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if self.pattern and text.isascii() and text.isprintable() and not any(s in text for s in self.special):
+        if self.pattern and _LATIN.fullmatch(text) and not any(s in text for s in self.special):
             text = text.lower()
             found = b"".join(map(self._part, (text,) if text.isalpha() else self.pattern.findall(text)))
         else:
@@ -73,7 +85,7 @@ class WordTokenizer(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            found = [t.id for t in self.model.tokenize(part)]
+            found = [t.id for t in self.model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS))]
             ids = self.parts[part] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
