@@ -1,17 +1,21 @@
 """SentencePiece BPE with seeded merge-dropout.
 
 A word's symbols are merged best pair first, from an agenda of candidate
-merges.  A keyed hash of seed, word, pair and place decides whether a
-candidate is skipped when its turn comes, so one seed always gives the same
-pieces and other seeds give others.  Whatever is skipped, the pieces spell the
-text: unknown characters become byte pieces, and decoding returns the input.
+merges.  When its turn comes, a candidate is skipped with a set chance.  Seed
+and document id start the random numbers, which run on from word to word, so
+every occurrence of a word is split on its own, and the same seed gives the
+same pieces again.  Random are the turns between one skip and the next; what
+a word becomes when certain turns are skipped is worked out once and kept.
+Whatever is skipped, the pieces spell the text: unknown characters become byte
+pieces, and decoding returns the input.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+import random
 import struct
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,20 +30,21 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Pieces with lower scores exist for user symbols, not for merges.
 _MIN_SCORE = -1e8
-_MASK = (1 << 64) - 1
 # Runs of letters and of other characters.
 _RUNS = regex.compile(r"\p{L}+|\P{L}+")
 
 
 class PieceEncoder(dict):
-    """Maps words (what stands between two spaces) to their ids as little-endian unsigned 32-bit numbers.
+    """Maps words (what stands between two spaces) to their merge turns and ids if none is skipped.
+
+    Ids are little-endian unsigned 32-bit numbers.
 
     Where no piece of the vocabulary joins letters to other characters, the
     runs of a word are merged one by one, so a word met with new punctuation
     is not merged again.  Runs inside a word are kept under a leading space.
     """
 
-    def __init__(self, model: bytes, dropout: float, seed: int, max_words: int = 300_000):
+    def __init__(self, model: bytes, dropout: float, max_words: int = 300_000):
         super().__init__()
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.scores: dict[str, float] = {}
@@ -54,27 +59,37 @@ class PieceEncoder(dict):
                 if processor.get_score(i) > _MIN_SCORE:
                     self.scores[piece] = processor.get_score(i)
         self.by_runs = all(len(_RUNS.findall(p.lstrip(SPACE))) < 2 for p in self.scores)
-        self.limit, self.key, self.max_words = int(dropout * (1 << 32)), (seed * 0x9E3779B97F4A7C15 + 1) & _MASK, max_words
-
-    def _skipped(self, word: int, left: int, pair: str) -> bool:
-        h = (zlib.crc32(pair.encode("utf-8", "replace"), word) << 20 ^ left ^ self.key) * 0xBF58476D1CE4E5B9 & _MASK
-        return ((h ^ h >> 29) * 0x94D049BB133111EB & _MASK) >> 32 < self.limit
-
-    def pieces(self, word: str) -> list[str]:
-        """Pieces of a word with its leading space, or of a run inside a word."""
+        self.dropout, self.max_words = dropout, max_words
+        # The same for words of which some turns are skipped.
+        self.varied: dict[tuple[str, tuple[int, ...]], tuple[int, bytes]] = {}
+
+    def _gaps(self, key: str) -> Iterator[float]:
+        """Turns taken before each skip."""
+        if self.dropout <= 0:
+            yield math.inf
+        draw = random.Random(key).random
+        rate = math.log1p(-self.dropout) if self.dropout < 1 else -math.inf
+        while True:
+            yield int(math.log(1 - draw()) / rate)
+
+    def pieces(self, word: str, skips: tuple[int, ...] = ()) -> tuple[int, list[str]]:
+        """Number of turns and pieces of a word with its leading space, or of a run inside a word."""
         # The space sign itself may stand in a text; it is no space there and stays alone.
         symbols: list[str | None] = [c if c != SPACE else "\0" + c for c in word.removeprefix(" ")]
         if word[:1] != " ":
             symbols.insert(0, SPACE)
         n, scores = len(symbols), self.scores
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        name = zlib.crc32(word.encode("utf-8", "replace"))
+        turn = -1
         agenda = [(-scores[p], i, p) for i, p in enumerate(map(str.__add__, symbols, symbols[1:])) if p in scores]
         heapq.heapify(agenda)
         while agenda:
             _, i, pair = heapq.heappop(agenda)
             j = after[i]
-            if symbols[i] is None or j >= n or symbols[i] + symbols[j] != pair or (self.limit and self._skipped(name, i, pair)):
+            if symbols[i] is None or j >= n or symbols[i] + symbols[j] != pair:
+                continue
+            turn += 1
+            if turn in skips:
                 continue
             symbols[i], symbols[j] = pair, None
             after[i] = k = after[j]
@@ -85,44 +100,79 @@ class PieceEncoder(dict):
             h = before[i]
             if h >= 0 and (new := symbols[h] + pair) in scores:
                 heapq.heappush(agenda, (-scores[new], h, new))
-        return [s for s in symbols if s is not None]
+        return turn + 1, [s for s in symbols if s is not None]
 
-    def __missing__(self, word: str) -> bytes:
-        if self.by_runs and len(runs := _RUNS.findall(word, word[:1] == " ")) > 1:
-            self[word] = ids = self[runs[0]] + b"".join([self[" " + run] for run in runs[1:]])
-            return ids
+    def _parts(self, word: str) -> list[str]:
+        """What is merged on its own: the runs of a word, or all of it."""
+        if not self.by_runs or word[:1] == " ":
+            return [word]
+        first, *others = _RUNS.findall(word) or [word]
+        return [first, *(" " + run for run in others)]
+
+    def _merged(self, part: str, skips: tuple[int, ...] = ()) -> tuple[int, bytes]:
+        turns, pieces = self.pieces(part, skips)
         found: list[int] = []
-        for piece in self.pieces(word):
+        for piece in pieces:
             known = self.ids.get(piece)
             found += [known] if known is not None else [self.bytes[b] for b in piece.removeprefix("\0" if len(piece) > 1 else "").encode("utf-8", "replace")]
-        self[word] = ids = struct.pack(f"<{len(found)}I", *found)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if len(self) > self.max_words:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split(" "))) if text else b""
+        return turns, struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, word: str) -> tuple[int, bytes]:
+        if len(parts := self._parts(word)) > 1:
+            turns, ids = zip(*[self[part] for part in parts])
+            self[word] = merged = sum(turns), b"".join(ids)
+        else:
+            self[word] = merged = self._merged(word)
+        return merged
+
+    def encode(self, text: str, key: str) -> bytes:
+        """Ids of a text; ``key`` starts the random numbers."""
+        if not text:
+            return b""
+        for kept in (self, self.varied):
+            if len(kept) > self.max_words:
+                kept.clear()
+        gaps, found = self._gaps(key), []
+        left = next(gaps)
+        for word in text.split(" "):
+            turns, ids = self[word]
+            if turns <= left:
+                left -= turns
+                found.append(ids)
+                continue
+            for part in self._parts(word):
+                turns, ids = self[part]
+                skips: tuple[int, ...] = ()
+                while left < turns:
+                    skips += (left,)
+                    if (merged := self.varied.get((part, skips))) is None:
+                        self.varied[part, skips] = merged = self._merged(part, skips)
+                    turns, ids = merged
+                    left += 1 + next(gaps)
+                left -= turns
+                found.append(ids)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=8)
-def _encoder(model: bytes, dropout: float, seed: int) -> PieceEncoder:
+def _encoder(model: bytes, dropout: float) -> PieceEncoder:
     """One encoder for all tasks of a Python worker, which keeps the words it knows."""
-    return PieceEncoder(model, dropout, seed)
+    return PieceEncoder(model, dropout)
 
 
-def encode_texts(documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1, variants: int = 4) -> DataFrame:
+def encode_texts(documents: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """``doc_id``, ``n_pieces`` and ``ids`` (little-endian unsigned 32-bit) of every whole text.
 
     ``model`` is the content of a SentencePiece BPE model with byte fallback.
-    A document takes one of ``variants`` seeds, by hash of its id and
-    ``seed``, so copies differ while a word is merged once per variant.  Null
-    and empty texts have no pieces; other columns are ignored.
+    Copies of a text differ, as do the occurrences of a word in one text.
+    Null and empty texts have no pieces; other columns are ignored.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(variants)).alias("variant"))
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model, dropout)
         for batch in batches:
-            ids = [_encoder(model, dropout, seed * variants + v).encode(t.as_py() or "") for t, v in zip(batch.column("text"), batch.column("variant").to_pylist())]
+            ids = [encoder.encode(t.as_py() or "", f"{seed}/{d}") for t, d in zip(batch.column("text"), batch.column("doc_id").to_pylist())]
             yield pa.record_batch([batch.column("doc_id").cast(pa.int64()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "n_pieces", "ids"])
 
     return texts.mapInArrow(run, "doc_id long, n_pieces long, ids binary")
