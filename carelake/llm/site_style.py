@@ -5,14 +5,15 @@ their classes).  A branch matters as far as its layout (presentation) and its
 text (content) vary between the pages: the normalised entropy of either is
 near 1 for articles and near 0 for what the site prints on every page.
 Branches of low importance are removed, beside those that their element or
-class name marks as menu, advert, notice, form or comment.
+class name marks as menu, advert, notice, form or comment.  What stands in an
+article or main element stays, even if headings or cells repeat on the site,
+and pages with the same text count once, so a page with many addresses stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -158,27 +159,30 @@ def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
             if b.path in unimportant:
                 gone.update(range(b.first, b.last))
     within = any(article for _, _, article in blocks)
-    return "\n\n".join(text for k, (text, _, article) in enumerate(blocks) if article >= within and k not in gone)
+    return "\n\n".join(text for k, (text, _, article) in enumerate(blocks) if article >= within and (article or k not in gone))
 
 
 def branch_signatures(pages: DataFrame) -> DataFrame:
-    """How often each layout and each text of a branch occurs on a host: ``host``, ``path``, ``kind``, ``signature``, ``n``."""
+    """How often each layout and each text of a branch occurs on a host's distinct pages: ``host``, ``path``, ``kind``, ``signature``, ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
-            for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+            texts, ends, found = [], [0], []
+            for page in batch.column("html"):
                 blocks, branches = parse_page(page.as_py() or "")
+                texts.append(xxhash.xxh64_intdigest("\n".join(text for text, _, _ in blocks)) >> 1)
                 for b in branches:
                     text = "\n".join(blocks[k][0] for k in range(b.first, b.last))
-                    seen[host, b.path, 0, xxhash.xxh64_intdigest(b.layout) >> 1] += 1
-                    seen[host, b.path, 1, xxhash.xxh64_intdigest(text) >> 1] += 1
-            keys = list(zip(*seen)) or [[], [], [], []]
-            kinds = (pa.string(), pa.string(), pa.int32(), pa.int64())
-            yield pa.record_batch([*(pa.array(k, t) for k, t in zip(keys, kinds)), pa.array(list(seen.values()), pa.int64())], names=["host", "path", "kind", "signature", "n"])
-
-    parts = pages.select("host", "html").mapInArrow(run, "host string, path string, kind int, signature long, n long")
-    return parts.groupBy("host", "path", "kind", "signature").agg(F.sum("n").alias("n"))
+                    found.append((b.path, xxhash.xxh64_intdigest(b.layout) >> 1, xxhash.xxh64_intdigest(text) >> 1))
+                ends.append(len(found))
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*found)) or [[], [], []], (pa.string(), pa.int64(), pa.int64()))]
+            branches = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["path", "layout", "text"]))
+            yield pa.record_batch([batch.column("host"), pa.array(texts, pa.int64()), branches], names=["host", "page", "branches"])
+
+    parsed = pages.select("host", "html").mapInArrow(run, "host string, page long, branches array<struct<path:string,layout:long,text:long>>")
+    distinct = parsed.groupBy("host", "page").agg(F.max("branches").alias("branches")).select("host", F.explode("branches").alias("b"))
+    signatures = F.posexplode(F.array("b.layout", "b.text")).alias("kind", "signature")
+    return distinct.select("host", "b.path", signatures).groupBy("host", "path", "kind", "signature").agg(F.count("*").alias("n"))
 
 
 def unimportant_branches(pages: DataFrame, how: Importance = Importance()) -> DataFrame:
