@@ -72,13 +72,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     )
 
 
-def personalised_rank(edges: DataFrame, seeds: DataFrame, scratch: Scratch, damping: float = 0.85, steps: int = 10) -> DataFrame:
+def personalised_rank(edges: DataFrame, seeds: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Rank of every host reached from the seeds: ``host``, ``rank``.
 
     ``edges`` has ``src``, ``dst``, ``n``; ``seeds`` has ``host`` and
     ``seed``, summing to 1.  Rank that reaches a host without links ends
-    there.  The rank after ``steps`` steps differs from its limit by at most
-    ``damping ** steps``.
+    there.  Steps go on until none adds more than ``tolerance`` of its rank to
+    any host, so every host that links reach from a seed has a rank.
     """
     weighted = scratch.store(
         edges.join(edges.groupBy("src").agg(F.sum("n").alias("total")), "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share"))
@@ -87,13 +87,18 @@ def personalised_rank(edges: DataFrame, seeds: DataFrame, scratch: Scratch, damp
     start = rank
     if weighted.isEmpty():
         return rank
-    for _ in range(steps):
+    grown = 1.0
+    while grown > tolerance:
         passed = weighted.join(rank, weighted.src == rank.host).select(F.col("dst").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
-        rank = scratch.store(start.union(passed).groupBy("host").agg(F.sum("rank").alias("rank")))
+        parts = start.union(passed).withColumn("before", F.lit(0.0)).union(rank.select("host", F.lit(0.0), "rank"))
+        step = scratch.store(parts.groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")))
+        # Ranks only grow; one too small for a number counts as settled.
+        grown = step.where("rank > 0").agg(F.max(1 - F.col("before") / F.col("rank"))).first()[0] or 0.0
+        rank = step.select("host", "rank")
     return rank
 
 
-def host_scores(pages: DataFrame, judged: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
+def host_scores(pages: DataFrame, judged: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``host``, ``trust`` and ``distrust``, each scaled to the host's share of all rank of its kind.
 
     A host seeds trust (distrust) by the number of its pages that rules allow (block).
@@ -108,7 +113,7 @@ def host_scores(pages: DataFrame, judged: DataFrame, damping: float = 0.85, step
     for kind, graph, name in (("allow", edges, "trust"), ("block", edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"), "distrust")):
         total = seeds.agg(F.sum(kind)).first()[0] or 0
         start = seeds.where(F.col(kind) > 0).select("host", (F.col(kind) / F.lit(max(total, 1))).alias("seed"))
-        ranks.append(personalised_rank(graph, start, scratch, damping, steps).withColumnRenamed("rank", name))
+        ranks.append(personalised_rank(graph, start, scratch, damping, tolerance).withColumnRenamed("rank", name))
     return scratch.store(ranks[0].join(ranks[1], "host", "full").na.fill(0.0))
 
 
