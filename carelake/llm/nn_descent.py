@@ -4,10 +4,11 @@ Every vector keeps a list of its nearest neighbours so far.  The lists start
 from small blocks of vectors that random hyperplanes put on the same side.
 Then each round joins the neighbours of every vector with each other: what is
 near to the same vector is likely near to each other.  Pairs at or above the
-threshold become links.  A list full of links may have missed some, so it is
-enlarged to the whole component of its links, whose members are compared
-block by block.  An audit compares a fixed share of the vectors with all
-others; while it finds too few of their links, the descent goes on.
+threshold become links, and the links make groups.  Lists have a fixed length,
+so links between groups may be missing.  Therefore all vectors of a label are
+compared once, tile by tile: that counts every link and joins the groups that
+the descent left apart.  The groups keep that step small in what it writes: of
+the links inside a group only their number leaves a task.
 """
 
 from __future__ import annotations
@@ -35,10 +36,6 @@ class Descent:
     splits: int = 16
     block: int = 256
     rounds: int = 2
-    max_rounds: int = 8
-    # One of so many vectors is compared with all others; the descent ends when it has this share of their links.
-    audit_every: int = 100
-    min_recall: float = 0.99
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -137,59 +134,47 @@ def next_lists(nodes: DataFrame, lists: DataFrame, how: Descent) -> DataFrame:
     return _top(lists.union(gathered.mapInArrow(join, "a long, b long, sim double")), how.neighbours)
 
 
-def count_links(members: DataFrame, how: Descent, block: int = 1024) -> DataFrame:
-    """Links of every vector to the others of its ``component``: ``node``, ``links``.
+def compare_all(members: DataFrame, how: Descent, cells: int = 1 << 22) -> DataFrame:
+    """Links of every vector to all others of its label: ``node``, ``links`` and ``other``.
 
-    ``members`` has ``component``, ``node``, ``vec`` and ``copies``.  A
-    component is cut into blocks and every pair of blocks is one unit of work,
-    of which only counts leave the task.
+    ``members`` has ``label``, ``node``, ``vec``, ``copies`` and ``part``, the
+    group known so far.  Rows without ``other`` add up to a vector's links,
+    itself included; the others name two parts that a link joins.  Blocks
+    grow with the square root of a label, and every pair of blocks is one unit
+    of work, which holds at most ``cells`` similarities at a time.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    sizes = members.groupBy("label").agg(F.ceil(F.sqrt(F.count("*") / how.block)).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    copies = members.join(sizes, "component").select("component", "node", "vec", "copies", own.alias("own"), other)
-    pairs = copies.select("component", "node", "vec", "copies", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    unit = F.xxhash64("component", "low", "high").alias("unit")
+    copies = members.join(sizes, "label").select("label", "node", "vec", "copies", "part", own.alias("own"), other)
+    tiles = copies.select("label", "node", "vec", "copies", "part", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, own, weight, vecs = (table.column("node").to_numpy(), table.column("own").to_numpy(), table.column("copies").to_numpy(), _matrix(table.column("vec")))
-        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        ids, own, weight, part = (table.column(name).to_numpy() for name in ("node", "own", "copies", "part"))
+        vecs, low, high = _matrix(table.column("vec")), table.column("low")[0].as_py(), table.column("high")[0].as_py()
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        near = vecs[left] @ vecs[right].T >= how.threshold
-        nodes, links = [ids[left]], [near @ weight[right]]
-        if low != high:
-            nodes.append(ids[right])
-            links.append(near.T @ weight[left])
-        return pa.table({"node": np.concatenate(nodes), "links": np.concatenate(links).astype(np.int64)})
-
-    return pairs.withColumn("unit", unit).groupBy("unit").applyInArrow(compare, "node long, links long").groupBy("node").agg((F.sum("links") - 1).alias("links"))
-
-
-def audit(nodes: DataFrame, roots: DataFrame, how: Descent) -> tuple[int, int]:
-    """Links of the audited vectors by full comparison, and how many of them lie within one component."""
-    named = nodes.join(roots, "node", "left").select("node", "label", "vec", F.coalesce("root", "node").alias("root"))
-    asked = named.where(F.pmod(F.xxhash64("node"), F.lit(how.audit_every)) == 0)
-    # Blocks of audited vectors meet every vector of their label in turn.
-    size = max(1, math.ceil(asked.count() / 2_000))
-    asked = asked.groupBy("label", F.pmod(F.col("node"), F.lit(size)).alias("turn")).agg(F.collect_list(F.struct("node", "vec", "root")).alias("asked"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links = kept = 0
-            ids, roots, vecs = batch.column("node").to_numpy(), batch.column("root").to_numpy(), _matrix(batch.column("vec"))
-            groups = batch.column("group").to_pylist()
-            for group in set(groups):
-                rows = np.flatnonzero(np.array(groups) == group)
-                query = batch.column("asked")[int(rows[0])].values
-                near = vecs[rows] @ _matrix(query.field("vec")).T >= how.threshold
-                near &= ids[rows][:, None] != query.field("node").to_numpy()
-                links += int(near.sum())
-                kept += int((near & (roots[rows][:, None] == query.field("root").to_numpy())).sum())
-            yield pa.record_batch([pa.array([links]), pa.array([kept])], names=["links", "kept"])
-
-    met = named.join(asked, "label").select("node", "root", "vec", F.concat_ws("/", "label", "turn").alias("group"), "asked")
-    found = met.mapInArrow(compare, "links long, kept long").agg(F.sum("links"), F.sum("kept")).first()
-    return found[0] or 0, found[1] or 0
+        links, joined = np.zeros(len(ids)), [np.zeros((0, 2), np.int64)]
+        opposite = vecs[right].T
+        step = max(1, cells // max(1, len(right)))
+        for begin in range(0, len(left), step):
+            rows = left[begin : begin + step]
+            a, b = np.divmod(np.flatnonzero(vecs[rows] @ opposite >= how.threshold), max(1, len(right)))
+            a, b = rows[a], right[b]
+            links += np.bincount(a, weight[b], len(ids))
+            if low != high:
+                links += np.bincount(b, weight[a], len(ids))
+            apart = part[a] != part[b]
+            joined.append(np.unique(np.sort(np.stack([part[a[apart]], part[b[apart]]], 1), 1), axis=0))
+        pairs = np.unique(np.concatenate(joined), axis=0)
+        return pa.table(
+            {
+                "node": np.concatenate([ids, pairs[:, 0]]),
+                "links": np.concatenate([links.astype(np.int64), np.zeros(len(pairs), np.int64)]),
+                "other": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(pairs[:, 1], pa.int64())]),
+            }
+        )
+
+    return tiles.groupBy("label", "low", "high").applyInArrow(compare, "node long, links long, other long")
 
 
 def vector_groups(vectors: DataFrame, how: Descent = Descent()) -> DataFrame:
@@ -205,27 +190,21 @@ def vector_groups(vectors: DataFrame, how: Descent = Descent()) -> DataFrame:
     scratch = Scratch(vectors.sparkSession, "nn-descent")
     copies = scratch.store(distinct_vectors(vectors))
     size, dimension = copies.agg(F.count("*"), F.max(F.size("vec"))).first()
-    link = lambda lists: lists.where(F.col("sim") >= how.threshold).select("a", "b")
-    roots, lists = None, None
-    for turn in range(how.max_rounds):
-        if not size:
-            break
-        fresh = first_lists(copies, how, size, dimension, turn)
-        lists = scratch.store(fresh if lists is None else _top(lists.union(fresh), how.neighbours))
+    parted = copies.withColumn("part", F.col("node"))
+    if size:
+        lists = scratch.store(first_lists(copies, how, size, dimension, 0))
         for _ in range(how.rounds):
             lists = scratch.store(next_lists(copies, lists, how))
-        roots = connected_components(link(lists), scratch)
-        links, kept = audit(copies, roots, how)
-        if kept >= how.min_recall * links:
-            break
-    if roots is None:
-        named = copies.select("node", "label", "vec", "copies", F.col("node").alias("component"))
-    else:
-        named = copies.join(roots, "node", "left").select("node", "label", "vec", "copies", F.coalesce("root", "node").alias("component"))
-    linked = scratch.store(named)
-    crowded = linked.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
-    counted = count_links(linked.join(crowded, "component"), how)
-    nodes = scratch.store(linked.join(counted, "node", "left").select("label", "vec", "component", F.coalesce("links", F.col("copies") - 1).alias("links")))
+        near = connected_components(lists.where(F.col("sim") >= how.threshold).select("a", "b"), scratch)
+        parted = scratch.store(copies.join(near, "node", "left").select(*copies.columns, F.coalesce("root", "node").alias("part")))
+    compared = scratch.store(compare_all(parted, how))
+    joined = connected_components(compared.where("other is not null").select("node", "other"), scratch)
+    counted = compared.where("other is null").groupBy("node").agg((F.sum("links") - 1).alias("links"))
+    nodes = scratch.store(
+        parted.join(counted, "node")
+        .join(joined.select(F.col("node").alias("part"), "root"), "part", "left")
+        .select("label", "vec", "links", F.coalesce("root", "part").alias("component"))
+    )
     vec: Column = F.transform("embedding", lambda x: x.cast("double") + F.lit(0.0))
     return (
         vectors.select("vec_id", "label", vec.alias("vec"))
