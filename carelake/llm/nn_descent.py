@@ -80,19 +80,22 @@ def _top(edges: DataFrame, keep: int) -> DataFrame:
 
 def first_lists(nodes: DataFrame, how: Descent, size: int, dimension: int, seed: int) -> DataFrame:
     """Neighbours within blocks: vectors of a label on the same side of random hyperplanes, cut to ``how.block``."""
-    bits = max(0, min(10, math.ceil(math.log2(max(1, size / how.block)))))
-    planes = np.random.default_rng(seed).standard_normal((how.splits, max(bits, 1), dimension))
+    # A label has as many hyperplanes as its size asks for.
+    bits = max(1, math.ceil(math.log2(max(1, size / how.block))))
+    planes = np.random.default_rng(seed).standard_normal((how.splits, bits, dimension))
+    sizes = nodes.groupBy("label").agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / how.block))).cast("int").alias("bits"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = np.einsum("nd,sbd->snb", _matrix(batch.column("vec")), planes) > 0
-            codes = sides[:, :, :bits] @ (1 << np.arange(bits)) if bits else np.zeros(sides.shape[:2], int)
+            used = np.arange(bits) < batch.column("bits").to_numpy()[:, None]
+            codes = (sides & used) @ (1 << np.arange(bits))
             for k, code in enumerate(codes):
                 yield pa.record_batch(
                     [batch.column("node"), batch.column("label").cast(pa.string()), batch.column("vec"), pa.array(code * how.splits + k, pa.int64())], names=["node", "label", "vec", "cell"]
                 )
 
-    cells = nodes.select("node", "label", "vec").mapInArrow(split, "node long, label string, vec array<double>, cell long")
+    cells = nodes.join(sizes, "label").select("node", "label", "vec", "bits").mapInArrow(split, "node long, label string, vec array<double>, cell long")
     crowd = cells.groupBy("label", "cell").agg(F.ceil(F.count("*") / how.block).alias("blocks"))
     placed = cells.join(crowd, ["label", "cell"]).select(
         "node", "vec", F.xxhash64("label", "cell", F.pmod(F.xxhash64("node", "cell"), F.col("blocks"))).alias("block")
