@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import context_tree, divergence, host_trust, merge_dropout, nn_descent, packing, repeated_phrases, simhash, site_style, toxicity
+from carelake.llm import benchmark_overlap, context_tree, divergence, host_trust, merge_dropout, nn_descent, packing, repeated_phrases, simhash, site_style, toxicity
 from carelake.llm.storage import read_table
 from carelake.sources.tables import table_path
 
@@ -84,3 +84,13 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Number of links and near-duplicate group of every vector."""
     return nn_descent.vector_groups(_table(spark, root, "embeddings"))
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in windows of benchmark items, and a checksum of these items' ids."""
+    found = benchmark_overlap.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    named = found.item_sets.select("item_set", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"))
+    return found.documents.join(named, "item_set", "left").select(
+        "doc_id", "n_words", "n_hit", F.coalesce("n_items", F.lit(0).cast("long")).alias("n_items"),
+        F.coalesce("items_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -86,12 +86,12 @@ class Words:
         return mix(h)
 
 
-def split_words(column: pa.Array, lower: bool = False) -> Words:
-    """Split every text; ``lower`` maps A-Z to a-z first."""
+def split_words(column: pa.Array, lower: bool = False, breaks: np.ndarray = SPACE) -> Words:
+    """Split every text at the bytes that ``breaks`` marks; ``lower`` maps A-Z to a-z first."""
     data, offsets = text_bytes(column)
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.empty(len(data), bool)
