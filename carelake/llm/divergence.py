@@ -21,6 +21,8 @@ from carelake.llm.storage import Scratch
 from carelake.llm.words import gram_hashes, mix, slices, split_words
 
 SYMBOLS = "#*$%&|<>"
+# Bytes of text counted at a time; the counts take some 60 bytes for each.
+SLICE_BYTES = 1 << 20
 
 # Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -75,7 +77,7 @@ def text_profiles(documents: DataFrame, window: int = 5) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, symbols = _classes(), np.isin(np.arange(256), list(SYMBOLS.encode()))
         common, n_common = _vocabulary()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             n = batch.num_rows
             split = split_words(batch.column("text"))
             owner = np.repeat(np.arange(n), np.diff(split.offsets))

@@ -36,7 +36,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title noscript template iframe noembed noframes xmp".split())
 # Elements that never hold the article.
 SIDE_ELEMENTS = frozenset("head nav aside footer form menu dialog button select option svg canvas audio video object map search".split())
-# Words in a class, id or role that mark such a part.
+# Names in a class, id or role that mark such a part, alone or with a prefix or suffix (site-footer, ad_slot).
 SIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies respond share sharing sidebar "
@@ -46,6 +46,10 @@ SIDE_NAMES = frozenset(
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?][^>]*+>|<[a-zA-Z][^>]*+>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPLIT = re.compile(r"[^a-z]+")
+# Elements that hold the article, whatever their classes say about the page.
+MAIN_ELEMENTS = frozenset(("html", "body", "main", "article"))
+# First and last words of names that tell what a page or an element has, not what it is (has-sidebar, comments-open).
+_STATE = re.compile(r"(?:^|\s)(?:has|no|with|without|is|hide|show)[-_][^\s]*|[^\s]*[-_](?:open|closed|enabled|disabled|hidden|visible|on|off)(?=\s|$)")
 # An open element of these kinds ends when one of the same kind begins.
 _SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -64,7 +68,9 @@ class Importance:
 class _Element:
     tag: str
     path: str
+    # Whether it is a side part: by an element's kind, or only by a name.
     side: bool
+    named: bool
     article: bool
     first: int
     children: list[str]
@@ -72,7 +78,7 @@ class _Element:
 
 @dataclass
 class Branch:
-    """One element of a page: its path, layout, and the range of blocks below it."""
+    """One element of a page: a hash of its path, its layout, and the range of blocks below it."""
 
     path: str
     layout: str
@@ -84,9 +90,10 @@ def parse_page(page: str) -> tuple[list[tuple[str, str, bool]], list[Branch]]:
     """Blocks (text, path, whether inside an article) of a page without its side parts, and its branches."""
     blocks: list[tuple[str, str, bool]] = []
     branches: list[Branch] = []
-    stack = [_Element("", "", False, False, 0, [])]
+    stack = [_Element("", "", False, False, False, 0, [])]
     words: list[str] = []
     at = 0
+    found_article = False
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -136,10 +143,18 @@ def parse_page(page: str) -> tuple[list[tuple[str, str, bool]], list[Branch]]:
             pop()
         above = stack[-1]
         marks = " ".join(sorted(w for found in _NAMES.findall(tag[3]) for w in _SPLIT.split("".join(found).lower()) if w)) if tag[3] else ""
-        side = above.side or name in SIDE_ELEMENTS or (name == "header" and not above.article) or not SIDE_NAMES.isdisjoint(marks.split())
+        main = name in MAIN_ELEMENTS
+        if name in ("article", "main") and not found_article and not any(e.side and not e.named for e in stack):
+            # What holds the page's article is no side part, whatever it is called.
+            found_article = True
+            for e in stack:
+                e.side = e.named = False
+        side = name in SIDE_ELEMENTS or (name == "header" and not above.article)
+        named = not main and bool(marks) and _is_side(tag[3])
         if not above.children or above.children[-1] != name:
             above.children.append(name)
-        stack.append(_Element(name, f"{above.path}/{name}{'.' * bool(marks)}{marks}", side, above.article or name in ("article", "main"), len(blocks), []))
+        path = xxhash.xxh64_hexdigest(f"{above.path}/{name}.{marks}")
+        stack.append(_Element(name, path, above.side or side or named, not side and (named or above.named), above.article or name in ("article", "main"), len(blocks), []))
     close_block()
     while len(stack) > 1:
         pop()
@@ -147,7 +162,8 @@ def parse_page(page: str) -> tuple[list[tuple[str, str, bool]], list[Branch]]:
 
 
 def _is_side(attributes: str) -> bool:
-    return any(not SIDE_NAMES.isdisjoint(_SPLIT.split("".join(found).lower())) for found in _NAMES.findall(attributes))
+    """Whether a class, id or role names a side part."""
+    return any(not SIDE_NAMES.isdisjoint(_SPLIT.split(_STATE.sub(" ", "".join(found).lower()))) for found in _NAMES.findall(attributes))
 
 
 def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
