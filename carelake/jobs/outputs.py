@@ -16,6 +16,7 @@ from carelake.jobs import capacity as capacity_jobs
 from carelake.operators import capacity, delivery, fhir
 from carelake.session import work_folder
 from carelake.sinks import writers
+from carelake.sinks.outbox import Outbox
 from carelake.sources import bundles as bundle_source
 from carelake.sources import workbooks as wb
 from carelake.sources.tables import read_table
@@ -58,15 +59,20 @@ def resource_archive(spark: SparkSession, root: str, run_time: int = DEFAULT_RUN
     return back.select("message_id", "position", "resource_type", "creation_date", "status", "archive_key", "content")
 
 
-def fhir_delivery(spark: SparkSession, root: str, transport=delivery.accept_all,
-                  rate_per_second: float | None = None, tasks: int = 8) -> DataFrame:
-    """Deliver every transaction payload once and store the outcomes exactly once."""
-    folder = work_folder(spark, "fhir_delivery")
-    outcomes_path = os.path.join(folder, "outcomes")
-    payloads = delivery.transaction_bundle(read_table(spark, root, "fhir_bundles"), latest_only=True)
-    outcomes = delivery.deliver(payloads, transport, rate_per_second, tasks)
-    outcomes.write.mode("append").parquet(outcomes_path)
-    return spark.read.parquet(outcomes_path)
+def fhir_delivery(spark: SparkSession, root: str, folder: str | None = None, transport: delivery.Transport | None = None,
+                  rate_per_second: float | None = None) -> DataFrame:
+    """Deliver the transaction payload of every bundle once and return the receipts.
+
+    Payloads and receipts are kept under ``folder``: a second run over it sends
+    only what is new.  Without a ``transport`` (``delivery.http_transport``
+    posts to a server), payloads are put into the folder's ``fhir_store``.
+    """
+    folder = folder or work_folder(spark, "fhir_delivery")
+    transport = transport or delivery.folder_transport(os.path.join(folder, "fhir_store"))
+    outbox = Outbox(spark, folder, transport, rate_per_second)
+    outbox.put(delivery.transaction_bundle(read_table(spark, root, "fhir_bundles"), latest_only=True))
+    outbox.deliver()
+    return outbox.receipts().select("message_id", "filename", "attempts", "http_status", "outcome")
 
 
 def _sheet_rows_to_write(spark: SparkSession, root: str) -> DataFrame:

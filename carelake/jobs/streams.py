@@ -52,7 +52,7 @@ def clinical_ingest(spark: SparkSession, root: str, folder: str | None = None) -
     folder = folder or work_folder(spark, "clinical_ingest")
     return clinical_stream.clinical_ingest(
         spark, table_stream(spark, root, "landed_documents"), read_table(spark, root, "hash_registry"),
-        read_table(spark, root, "status_events"), folder)
+        read_table(spark, root, "status_events"), read_table(spark, root, "queue_messages"), folder)
 
 
 def capacity_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

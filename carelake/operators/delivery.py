@@ -1,19 +1,22 @@
 """Preparing and delivering bundles to a FHIR store.
 
 ``transaction_bundle`` and ``resource_split`` are pure projections of the
-bundle JSON.  ``deliver`` sends payloads through a caller-supplied
-transport from executor tasks, paced so that the whole job stays under a
-request rate, and records one outcome per payload; payloads with an earlier
-outcome are skipped by an anti-join, so a rerun never sends them again.
+bundle JSON.  ``attempt`` sends payloads through a transport from executor
+tasks, paced so that the whole job stays under a request rate.  What is sent
+when, and what was sent before, is kept by ``carelake.sinks.outbox``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,57 +110,65 @@ def resource_receipts(split: DataFrame, run_time: int) -> DataFrame:
 # Delivery
 # ---------------------------------------------------------------------------
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("message_id", T.StringType()),
-    T.StructField("filename", T.StringType()),
-    T.StructField("attempts", T.IntegerType()),
-    T.StructField("http_status", T.IntegerType()),
-    T.StructField("outcome", T.StringType()),
-])
+RECEIPT = "message_id string, filename string, digest bigint, attempts int, http_status int, outcome string"
 
+# Called with an idempotency key and a payload; returns an HTTP status.
 Transport = Callable[[str, str], int]
 
 
-def accept_all(idempotency_key: str, payload: str) -> int:
-    """A transport that accepts every payload; used when no store is configured."""
-    return 201
+def http_transport(url: str, headers: dict[str, str] | None = None, timeout: float = 60.0) -> Transport:
+    """Post payloads to a FHIR server.  The key goes along, so that the server can drop a payload it has seen."""
+
+    def send(key: str, payload: str) -> int:
+        request = urllib.request.Request(url, payload.encode("utf-8"), {
+            "Content-Type": "application/fhir+json", "Idempotency-Key": key, **(headers or {})})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as answer:
+                return answer.status
+        except urllib.error.HTTPError as refused:
+            return refused.code
+
+    return send
+
+
+def folder_transport(uri: str) -> Transport:
+    """Put payloads as files into a folder that the FHIR server imports from; a second copy replaces the first."""
+
+    def send(key: str, payload: str) -> int:
+        store, path = fs.FileSystem.from_uri(uri)
+        store.create_dir(path)
+        with store.open_output_stream(f"{path}/{hashlib.sha256(key.encode()).hexdigest()}.json") as file:
+            file.write(payload.encode("utf-8"))
+        return 201
+
+    return send
 
 
-def deliver(payloads: DataFrame, transport: Transport = accept_all, rate_per_second: float | None = None,
-            tasks: int = 8, max_retries: int = 5, first_backoff: float = 1.0,
-            earlier: DataFrame | None = None) -> DataFrame:
-    """Send each payload once through ``transport`` and return one outcome row per payload.
+def attempt(payloads: DataFrame, transport: Transport, senders: int, rate_per_second: float | None = None,
+            max_attempts: int = 6) -> DataFrame:
+    """Send each payload (message_id, filename, digest, payload, attempts so far) once and return its receipt.
 
-    ``transport(idempotency_key, payload)`` returns an HTTP status.  201 and
-    200 count as created; 429 is retried up to ``max_retries`` times with
-    doubling back-off; anything else fails at once.  With ``rate_per_second``
-    set, each of the ``tasks`` parallel senders waits ``tasks / rate`` seconds
-    between calls, so the job as a whole keeps to the rate.  Rows already in
-    ``earlier`` (message_id, filename) are not sent again.
+    200 and 201 count as CREATED.  429 and a broken connection give THROTTLED,
+    or FAILED after ``max_attempts``; anything else is FAILED.  Each of the
+    ``senders`` waits ``senders / rate_per_second`` seconds before a call, so
+    all of them together keep to the rate.
     """
-    todo = payloads
-    if earlier is not None:
-        todo = todo.join(earlier.select("message_id", "filename"), ["message_id", "filename"], "left_anti")
-    pause = (tasks / rate_per_second) if rate_per_second else 0.0
+    pause = senders / rate_per_second if rate_per_second else 0.0
+    names = [c.split()[0] for c in RECEIPT.split(", ")]
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for message_id, filename, payload in zip(batch["message_id"], batch["filename"], batch["payload"]):
-                key = f"{message_id}/{filename}"
-                attempts, status, wait = 0, 0, first_backoff
-                while True:
-                    attempts += 1
-                    if pause:
-                        time.sleep(pause)
-                    status = int(transport(key, payload))
-                    if status == 429 and attempts <= max_retries:
-                        time.sleep(wait)
-                        wait *= 2
-                        continue
-                    break
-                outcome = "CREATED" if status in (200, 201) else "FAILED"
-                out.append((message_id, filename, attempts, status, outcome))
-            yield pd.DataFrame(out, columns=[f.name for f in OUTCOME_SCHEMA.fields])
-
-    return todo.repartition(tasks, "message_id").mapInPandas(send, OUTCOME_SCHEMA)
+            for row in batch.itertuples(index=False):
+                time.sleep(pause)
+                try:
+                    status = int(transport(f"{row.message_id}/{row.filename}/{row.digest}", row.payload))
+                except OSError:
+                    status = 0
+                attempts = row.attempts + 1
+                again = status in (0, 429) and attempts < max_attempts
+                outcome = "CREATED" if status in (200, 201) else "THROTTLED" if again else "FAILED"
+                out.append((row.message_id, row.filename, row.digest, attempts, status, outcome))
+            yield pd.DataFrame(out, columns=names)
+
+    return payloads.repartition(senders).mapInPandas(send, RECEIPT)

@@ -4,9 +4,14 @@ conversion, flattening and delivery, one micro-batch at a time.
 Order inside a batch: archive the raw bytes, drop messages the ledger has
 seen, classify, judge content hashes, convert the leading documents and
 write their bundles, flatten the written bundles into the five tables,
-deliver, and write the ledger last.  All state a batch reads (hash claims,
-owner outcomes) comes from earlier batches or the given prior tables, so a
-replay of a batch produces the same rows and overwrites its own output.
+deliver, quarantine what failed and release its hash claims, write the ledger
+last, and mark the batch as complete.
+
+All state a batch reads comes from earlier batches or the given prior tables,
+so a replay of a batch produces the same rows and overwrites its own output.
+Payloads go through an outbox whose receipts outlive the batch, so a replay
+sends nothing again.  The prior tables are reduced once at the start, and the
+stream's own state is compacted, so a batch does not reread the history.
 """
 
 from __future__ import annotations
@@ -18,119 +23,135 @@ from pyspark.sql import functions as F
 
 from carelake.operators import convert, delivery, fhir, intake, state
 from carelake.sinks import writers
+from carelake.sinks.outbox import Outbox
 from carelake.sources.bundles import parse_bundles
 from carelake.streaming import changelog
 
-# Our own ledger rows sort after every imported event of a message.
-OWN_SEQ_BASE = 10**15
+LEDGER = "message_id string, status string, reason string, announced_at timestamp"
 
 
 class ClinicalIngest:
-    """The per-batch logic of the clinical stream, writing under ``folder``."""
+    """The per-batch logic of the clinical stream, writing under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, events: DataFrame,
-                 run_date: str = "2022-01-01", transport=delivery.accept_all):
+    Outputs, each with its ``batch_id``: ``raw_archive``, ``classified``,
+    ``verdicts``, ``claims``, ``bundles``, ``tables/<name>``, ``quarantine``
+    (message_id, key, arrived_at, md5, reason), ``releases`` (claims given up
+    by failed owners) and ``ledger``.  ``output`` reads their complete batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, events: DataFrame, notifications: DataFrame,
+                 run_date: str = "2022-01-01", transport: delivery.Transport | None = None, rate_per_second: float | None = None):
         self.spark = spark
         self.folder = folder
-        self.registry = registry
-        self.events = events.select("message_id", "seq", "status")
         self.run_date = run_date
-        self.transport = transport
+        self.outbox = Outbox(spark, self.path("outbox"), transport or delivery.folder_transport(self.path("fhir_store")), rate_per_second)
+        # The last event of each message stands for all of them.
+        last = events.groupBy("message_id").agg(F.max_by("status", "seq").alias("status"), F.max("seq").alias("seq"))
+        self.events = self._reduced("events", last)
+        self.registry = self._reduced("registry", registry.where("scope = 'document'"))
+        self.announced = self._reduced("announced", notifications.groupBy("message_id").agg(F.min("sent_at").alias("announced_at")))
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, name)
 
-    def _prior_events(self, batch_id: int) -> DataFrame:
+    def _reduced(self, name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(self.path(f"prior/{name}"))
+        return self.spark.read.schema(rows.schema).parquet(self.path(f"prior/{name}"))
+
+    def output(self, name: str) -> DataFrame:
+        return changelog.committed(self.spark, self.folder, name)
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Store one output of the batch and read it back."""
+        changelog.write_batch(rows, self.path(name), batch_id)
+        return self.spark.read.schema(rows.schema).parquet(os.path.join(self.path(name), f"batch_id={batch_id}"))
+
+    def _ledger(self, batch_id: int) -> DataFrame:
+        """Outcomes of earlier batches."""
+        changelog.compact(self.spark, self.path("ledger"), ["message_id"], batch_id)
         if not changelog.exists(self.spark, self.path("ledger"), before=batch_id):
-            return self.events
-        ours = changelog.read_all(self.spark, self.path("ledger"), before=batch_id).select(
-            "message_id", (F.lit(OWN_SEQ_BASE) + F.col("batch_id")).alias("seq"), "status")
-        return self.events.unionByName(ours)
+            return self.spark.createDataFrame([], LEDGER)
+        return changelog.latest(self.spark, self.path("ledger"), ["message_id"], before=batch_id)
 
-    def _prior_claims(self, batch_id: int) -> DataFrame:
+    def _held_claims(self, ledger: DataFrame, batch_id: int) -> DataFrame:
+        """Hashes that a document of an earlier batch completed with: (md5, holder); failed owners hold none."""
+        changelog.compact(self.spark, self.path("claims"), ["md5"], batch_id)
         if not changelog.exists(self.spark, self.path("claims"), before=batch_id):
-            return self.registry
-        ours = changelog.read_all(self.spark, self.path("claims"), before=batch_id).drop("batch_id")
-        return self.registry.unionByName(ours)
+            return self.spark.createDataFrame([], "md5 string, holder string")
+        claims = changelog.latest(self.spark, self.path("claims"), ["md5"], before=batch_id)
+        done = ledger.where("status = 'COMPLETED'").select(F.col("message_id").alias("holder"))
+        return claims.select("md5", F.col("owner_id").alias("holder")).join(done, "holder", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         writers.write_partitioned(
             writers.document_archive_rows(batch, self.run_date).withColumn("batch_id", F.lit(batch_id)),
             self.path("raw_archive"), ["year", "month", "day", "batch_id"])
-        prior = self._prior_events(batch_id)
-        seen = prior.select("message_id").distinct()
+        ledger = self._ledger(batch_id)
+        seen = self.events.select("message_id").union(ledger.select("message_id"))
         fresh = batch.join(seen, "message_id", "left_anti")
         classified = intake.classify(fresh.select("message_id", "channel", "key", "arrived_at", "content"))
-        classified = classified.withColumn("md5", F.md5("content"))
-        changelog.write_batch(classified.drop("content"), self.path("classified"), batch_id)
-        judged = spark.read.parquet(self.path("classified")).where(F.col("batch_id") == batch_id)
-
-        first = judged.where(F.col("status") == "VALID").groupBy("message_id").agg(
-            F.min_by(F.struct("channel", "key", "arrived_at", "md5", "doc_format"),
-                     F.struct("arrived_at", "key")).alias("f")).select("message_id", "f.*")
-        verdicts = state.content_dedup(first, self._prior_claims(batch_id), prior)
-        changelog.write_batch(verdicts, self.path("verdicts"), batch_id)
-        verdicts = spark.read.parquet(self.path("verdicts")).where(F.col("batch_id") == batch_id).drop("batch_id")
-        claims = state.new_claims(verdicts, "owner_id", F.lit("document"), "document", F.lit(0))
-        changelog.write_batch(claims, self.path("claims"), batch_id)
-
-        leads = verdicts.where(F.col("verdict") == "LEAD").select("message_id")
-        # The lead is the exact landed row that ``first`` chose; only exact copies of it remain to drop.
-        lead_docs = fresh.join(leads, "message_id", "left_semi").join(
-            first.select("message_id", "key", "arrived_at", "doc_format"), ["message_id", "key", "arrived_at"])
-        lead_docs = lead_docs.dropDuplicates(["message_id"])
-        bundles = convert.convert_documents(lead_docs)
-        changelog.write_batch(bundles, self.path("bundles"), batch_id)
-        written = spark.read.parquet(self.path("bundles")).where(F.col("batch_id") == batch_id)
-        converted = written.where(F.col("status") == "CONVERTED").select(
-            "message_id", "file_name", F.current_timestamp().alias("written_at"), "bundle")
+        judged = self._write(classified.withColumn("md5", F.md5("content")).drop("content"), "classified", batch_id)
+
+        first = judged.where("status = 'VALID'").groupBy("message_id").agg(
+            F.min_by(F.struct("key", "arrived_at", "md5", "doc_format"), F.struct("arrived_at", "key")).alias("f")).select("message_id", "f.*")
+        verdicts = self._write(self._verdicts(first, ledger, batch_id), "verdicts", batch_id)
+        claims = state.new_claims(verdicts, "owner_id", F.lit("document"), "document", F.unix_timestamp("arrived_at"))
+        claims = self._write(claims, "claims", batch_id)
+
+        outcome = self._process_leads(fresh, verdicts.where("verdict = 'LEAD'"), batch_id)
+        follow = verdicts.where("verdict = 'FOLLOW'").select("message_id", "owner_id").join(
+            outcome.withColumnRenamed("message_id", "owner_id"), "owner_id", "left").select("message_id", "reason")
+        # A message with a VALID row is judged by it; the others take the reason of their earliest row.
+        failed_intake = judged.join(first, "message_id", "left_anti").groupBy("message_id").agg(
+            F.min_by("reason", F.struct("arrived_at", "key")).alias("reason"))
+        status = F.when(F.col("reason").isNull(), "COMPLETED").otherwise("FAILED")
+        results = outcome.union(follow).union(failed_intake).select("message_id", status.alias("status"), "reason").union(
+            verdicts.where("verdict = 'DUPLICATED'").select("message_id", F.lit("DUPLICATED"), F.lit("duplicate")))
+
+        failed = results.where("status = 'FAILED'").select("message_id", "reason")
+        earliest = judged.groupBy("message_id").agg(F.min_by(F.struct("key", "arrived_at", "md5"), F.struct("arrived_at", "key")).alias("f"))
+        self._write(failed.join(earliest, "message_id").select("message_id", "f.*", "reason"), "quarantine", batch_id)
+        owners = failed.select(F.col("message_id").alias("owner_id"))
+        self._write(claims.join(owners, "owner_id", "left_semi").select("md5", "scope", "owner_id"), "releases", batch_id)
+        self._write(results.join(self.announced, "message_id", "left"), "ledger", batch_id)
+        changelog.commit(self.spark, self.folder, batch_id)
+
+    def _verdicts(self, first: DataFrame, ledger: DataFrame, batch_id: int) -> DataFrame:
+        """Duplicates of documents completed before the stream; leads; and followers, of this batch or of an earlier one."""
+        judged = state.content_dedup(first, self.registry, self.events)
+        held = self._held_claims(ledger, batch_id)
+        follows = F.col("holder").isNotNull() & (F.col("verdict") != "DUPLICATED")
+        return judged.join(held, "md5", "left").select(
+            "message_id", "md5", F.when(follows, "FOLLOW").otherwise(F.col("verdict")).alias("verdict"),
+            F.when(follows, F.col("holder")).otherwise(F.col("owner_id")).alias("owner_id"),
+        ).join(first.select("message_id", "key", "arrived_at", "doc_format"), "message_id")
+
+    def _process_leads(self, fresh: DataFrame, leads: DataFrame, batch_id: int) -> DataFrame:
+        """Convert, flatten and deliver; (message_id, reason), where reason is the stage that failed or null."""
+        chosen = leads.select("message_id", "key", "arrived_at", "doc_format", "md5")
+        # The lead is the exact landed row that the verdict chose; only exact copies of it remain to drop.
+        documents = fresh.withColumn("md5", F.md5("content")).join(chosen, ["message_id", "key", "arrived_at", "md5"]).dropDuplicates(["message_id"])
+        written = self._write(convert.convert_documents(documents), "bundles", batch_id)
+        converted = written.where("status = 'CONVERTED'").select(
+            "message_id", "file_name", F.to_timestamp(F.lit(self.run_date)).alias("written_at"), "bundle")
         parsed = parse_bundles(converted)
-        judged_bundles = fhir.with_verdict(parsed).select("message_id", "accepted", "reason")
         writers.write_clinical_tables(fhir.clinical_tables(parsed), self.path("tables"), self.run_date, batch_id)
-        accepted = converted.join(judged_bundles.where("accepted").select("message_id"), "message_id", "left_semi")
-        payloads = delivery.transaction_bundle(accepted)
-        outcomes = delivery.deliver(payloads, self.transport)
-        changelog.write_batch(outcomes, self.path("outcomes"), batch_id)
-        delivered = spark.read.parquet(self.path("outcomes")).where(F.col("batch_id") == batch_id).groupBy(
-            "message_id").agg(F.bool_and(F.col("outcome") == "CREATED").alias("delivered"))
-
-        lead_outcome = written.select("message_id", F.col("status").alias("conv")).join(
-            judged_bundles, "message_id", "left").join(delivered, "message_id", "left").select(
-            "message_id",
-            F.when(F.col("conv") != "CONVERTED", "conversion").when(~F.coalesce("accepted", F.lit(False)), "datasets")
-             .when(~F.coalesce("delivered", F.lit(False)), "delivery").alias("fail_stage"))
-        follow = verdicts.where(F.col("verdict") == "FOLLOW").join(
-            lead_outcome.select(F.col("message_id").alias("owner_id"), F.col("fail_stage").alias("lead_fail")),
-            "owner_id", "left")
-        # Each message lands in exactly one branch: a message with a VALID row is judged by it; the
-        # others failed intake and take the reason of their earliest failed row.
-        failed_intake = judged.where(F.col("status") == "FAILED").join(
-            first.select("message_id"), "message_id", "left_anti")
-        outcome_rows = [
-            failed_intake.groupBy("message_id").agg(
-                F.min_by("reason", F.struct("arrived_at", "key")).alias("reason"))
-            .select("message_id", F.lit("FAILED").alias("status"), "reason"),
-            verdicts.where(F.col("verdict") == "DUPLICATED").select(
-                "message_id", F.lit("DUPLICATED").alias("status"), F.lit("duplicate").alias("reason")),
-            lead_outcome.select("message_id", F.when(F.col("fail_stage").isNull(), "COMPLETED").otherwise("FAILED")
-                                .alias("status"), F.col("fail_stage").alias("reason")),
-            follow.select("message_id", F.when(F.col("lead_fail").isNull(), "DUPLICATED").otherwise("FAILED")
-                          .alias("status"),
-                          F.when(F.col("lead_fail").isNull(), F.lit("duplicate")).otherwise(F.col("lead_fail"))
-                          .alias("reason")),
-        ]
-        ledger = outcome_rows[0]
-        for rows in outcome_rows[1:]:
-            ledger = ledger.unionByName(rows)
-        changelog.write_batch(ledger, self.path("ledger"), batch_id)
-
-
-def clinical_ingest(spark: SparkSession, landed_stream: DataFrame, registry: DataFrame, events: DataFrame,
-                    folder: str, run_date: str = "2022-01-01") -> DataFrame:
+        accepted = self._write(fhir.with_verdict(parsed).select("message_id", "accepted"), "accepted", batch_id)
+        sendable = converted.join(accepted.where("accepted"), "message_id", "left_semi")
+        self.outbox.put(delivery.transaction_bundle(sendable), batch_id)
+        self.outbox.deliver()
+        created = self.outbox.receipts().groupBy("message_id").agg(F.bool_or(F.col("outcome") == "CREATED").alias("delivered"))
+        stage = F.when(F.col("status") != "CONVERTED", "conversion").when(~F.coalesce("accepted", F.lit(False)), "datasets").when(
+            ~F.coalesce("delivered", F.lit(False)), "delivery")
+        return written.select("message_id", "status").join(accepted, "message_id", "left").join(created, "message_id", "left").select(
+            "message_id", stage.alias("reason"))
+
+
+def clinical_ingest(spark: SparkSession, landed_stream: DataFrame, registry: DataFrame, events: DataFrame, notifications: DataFrame,
+                    folder: str, **settings) -> DataFrame:
     """Run the stream over everything available and return (message_id, status, reason)."""
-    step = ClinicalIngest(spark, folder, registry, events, run_date)
+    step = ClinicalIngest(spark, folder, registry, events, notifications, **settings)
     changelog.run_available_now(landed_stream, step, os.path.join(folder, "_checkpoint"))
-    if not changelog.exists(spark, os.path.join(folder, "ledger")):
-        return spark.createDataFrame([], "message_id string, status string, reason string")
-    return changelog.latest(spark, os.path.join(folder, "ledger"), ["message_id"])
+    if not changelog.exists(spark, step.path("ledger")):
+        return spark.createDataFrame([], LEDGER).select("message_id", "status", "reason")
+    return changelog.latest(spark, step.path("ledger"), ["message_id"]).select("message_id", "status", "reason")

@@ -23,6 +23,7 @@ class LedgerMerge:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        changelog.compact(self.spark, self.path, ["message_id"], batch_id)
         touched = batch.select("message_id").distinct()
         if changelog.exists(self.spark, self.path, before=batch_id):
             stored = changelog.latest(self.spark, self.path, ["message_id"], before=batch_id).join(
