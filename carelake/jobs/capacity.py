@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import capacity, state
-from carelake.session import checkpoint_dir
+from carelake.session import checkpoint_dir, stored, work_folder
+from carelake.sinks import catalog
 from carelake.sources import workbooks as wb
 from carelake.sources.tables import read_table
 
@@ -34,7 +35,11 @@ def snapshot_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def workbook_sheet_split(spark: SparkSession, root: str) -> DataFrame:
-    return wb.workbook_sheet_split(_t(spark, root, "workbooks"))
+    """Rows of readable workbooks; the others go to the quarantine beside them."""
+    folder = work_folder(spark, "workbook_sheet_split")
+    rows = stored(wb.sheet_rows(_t(spark, root, "workbooks")), f"{folder}/rows")
+    rows.where("error is not null").select("key", "arrived_at", "md5", "error").write.parquet(f"{folder}/quarantine")
+    return rows.where("error is null").select("key", "sheet", "sheet_index", "row_no", "cells")
 
 
 def sheet_records(spark: SparkSession, root: str) -> DataFrame:
@@ -138,6 +143,11 @@ def hhs_icu_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_discovery(spark: SparkSession, root: str) -> DataFrame:
-    recs = capacity.sheet_records_full(_t(spark, root, "workbooks"))
-    rows = capacity.capacity_csv_rows(capacity_csv_ingest(spark, root))
-    return capacity.table_discovery(recs, rows)
+    """Columns of every capacity table; the tables are written and registered with their merged schemas."""
+    folder = work_folder(spark, "table_discovery")
+    filed = capacity_csv_ingest(spark, root)
+    reports = capacity.report_table_rows(capacity.capacity_csv_rows(filed), filed.select("type", "day", "name", "key"))
+    rows = stored(capacity.workbook_table_rows(_t(spark, root, "workbooks")).unionByName(reports), f"{folder}/rows")
+    found = stored(capacity.table_discovery(rows.where("row_no > 1")), f"{folder}/columns")
+    catalog.publish(spark, rows, found, folder)
+    return found

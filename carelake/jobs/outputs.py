@@ -11,14 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.text import table_suffix
 from carelake.jobs import capacity as capacity_jobs
 from carelake.operators import capacity, delivery, fhir
-from carelake.session import work_folder
-from carelake.sinks import writers
+from carelake.session import stored, work_folder
+from carelake.sinks import catalog, writers
 from carelake.sinks.outbox import Outbox
 from carelake.sources import bundles as bundle_source
-from carelake.sources import workbooks as wb
 from carelake.sources.tables import read_table
 
 DEFAULT_RUN_DATE = "2022-01-01"
@@ -75,42 +73,25 @@ def fhir_delivery(spark: SparkSession, root: str, folder: str | None = None, tra
     return outbox.receipts().select("message_id", "filename", "attempts", "http_status", "outcome")
 
 
-def _sheet_rows_to_write(spark: SparkSession, root: str) -> DataFrame:
-    books = read_table(spark, root, "workbooks")
-    dated = capacity.snapshot_date(books.select("key", "arrived_at", "content")).where(F.col("status") == "OK")
-    dups = capacity_jobs.duplicate_capacity_files(spark, root)
-    kept = dated.withColumn("md5", F.md5("content")).join(dups, ["key", "arrived_at", "md5"], "left_anti")
-    routed = capacity.feed_route(kept.select("key")).dropDuplicates(["key"])
-    rows = wb.sheet_rows(kept.select("key", "arrived_at", "content")).where(F.col("error").isNull())
-    meta = kept.select("key", "year", "month", "day").dropDuplicates(["key"])
-    return rows.join(meta, "key").join(routed, "key")
+def _published_sheets(spark: SparkSession, root: str, purpose: str) -> DataFrame:
+    """Write and register the sheets of dated, non-duplicate workbooks; their rows, parsed once and stored."""
+    folder = work_folder(spark, purpose)
+    books = read_table(spark, root, "workbooks").select("key", "arrived_at", "content").withColumn("md5", F.md5("content"))
+    kept = books.join(capacity_jobs.duplicate_capacity_files(spark, root), ["key", "arrived_at", "md5"], "left_anti")
+    rows = stored(capacity.workbook_table_rows(kept), f"{folder}/rows")
+    catalog.publish(spark, rows, capacity.table_discovery(rows), folder)
+    return rows
 
 
 def sheet_sink(spark: SparkSession, root: str) -> DataFrame:
     """Write each sheet of each dated, non-duplicate workbook as a headed CSV."""
-    path = os.path.join(work_folder(spark, "sheet_sink"), "sheets")
-    rows = _sheet_rows_to_write(spark, root)
-    writers.write_sheet_csvs(writers.sheet_csv_lines(rows), path)
-    return rows.groupBy("feed", "sheet", "year", "month", "day", "key").agg(F.count(F.lit(1)).alias("n_rows")).select(
-        "feed", "sheet", "year", "month", "day", "key", "n_rows")
+    rows = _published_sheets(spark, root, "sheet_sink")
+    return rows.groupBy("feed", "sheet", "year", "month", "day", "key").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def partition_register(spark: SparkSession, root: str) -> DataFrame:
-    """Register one catalog table per feed and sheet over the written CSVs, and list its partitions.
-
-    Only the distinct table names (one per feed and sheet) reach the driver.
-    Registering again changes nothing: tables are created if missing and
-    partitions are recovered from the folders.
-    """
-    path = os.path.join(work_folder(spark, "partition_register"), "sheets")
-    rows = _sheet_rows_to_write(spark, root)
-    writers.write_sheet_csvs(writers.sheet_csv_lines(rows), path)
-    prefixes = F.create_map(*[F.lit(x) for _, feed, prefix in capacity.FEEDS for x in (feed, prefix)])
-    parts = rows.select(F.concat(prefixes[F.col("feed")], table_suffix(F.col("sheet"))).alias("table_name"),
-                        "feed", "sheet", "year", "month", "day").distinct()
-    for t in parts.select("table_name", "feed", "sheet").distinct().collect():
-        writers.register_table(spark, t.table_name, os.path.join(path, writers.partition_folder(spark, "feed", t.feed), writers.partition_folder(spark, "sheet", t.sheet)))
-    return parts.select("table_name", "year", "month", "day")
+    """Register one catalog table per feed and sheet name over the written CSVs, and list its partitions."""
+    return _published_sheets(spark, root, "partition_register").select("table_name", "year", "month", "day").distinct()
 
 
 def table_query(spark: SparkSession, root: str, sql: str | None = None) -> DataFrame:

@@ -300,21 +300,55 @@ def hhs_icu_daily(rows: DataFrame) -> DataFrame:
         F.sum("covid_icu_patients").alias("covid_icu_patients"), F.count(F.lit(1)).alias("n_reports"))
 
 
-def table_discovery(sheet_recs: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def workbook_table_rows(workbooks: DataFrame) -> DataFrame:
+    """Sheet rows of dated, routed and readable workbooks as rows of their catalog tables.
+
+    ``row_no`` 1 is a sheet's header.  The file name ends in a hash of key and
+    arrival, so no workbook replaces another.
+    """
+    dated = snapshot_date(workbooks.select("key", "arrived_at", "content")).where("status = 'OK'")
+    return sheet_table_rows(wb.sheet_rows(dated))
+
+
+def sheet_table_rows(sheet_rows: DataFrame) -> DataFrame:
+    """The same for sheet rows that were read before."""
+    feed, prefix = route(F.col("key"))
+    values = F.map_from_arrays("names", F.transform("names", lambda _, i: F.coalesce(F.get("cells", i), F.lit(""))))
+    file = F.concat(F.regexp_replace(base_name(F.col("key")), r"[^A-Za-z0-9._ -]", "_"), F.lit("-"),
+                    F.substring(F.md5(F.concat_ws("|", "key", "arrived_at")), 1, 12))
+    rows = snapshot_date(sheet_rows.where("error is null and header is not null")).withColumn("names", _unique_header(F.col("header")))
+    return rows.where(feed.isNotNull() & (F.col("status") == "OK")).select(
+        feed.alias("feed"), F.concat(prefix, table_suffix(F.col("sheet"))).alias("table_name"), "sheet", "year", "month", "day",
+        file.alias("file"), "key", "row_no", "names", values.alias("values"))
+
+
+def report_table_rows(csv_rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of filed CSV reports as rows of their catalog tables, with a header row for each file.
+
+    ``keys`` gives the ``key`` of each file (type, day, name).
+    """
+    rows = csv_rows.join(keys, ["type", "day", "name"]).select(
+        F.lit("hhs").alias("feed"), F.concat(F.lit("hhs_"), F.col("type")).alias("table_name"), F.col("type").alias("sheet"),
+        F.year("day").alias("year"), F.month("day").alias("month"), F.dayofmonth("day").alias("day"),
+        F.col("name").alias("file"), "key", (F.col("line_no") + 1).alias("row_no"), "names", "values")
+    file = [c for c in rows.columns if c not in ("row_no", "names", "values")]
+    heads = rows.groupBy(*file).agg(F.lit(1).alias("row_no"), F.min("names").alias("names"))
+    return rows.unionByName(heads, allowMissingColumns=True)
+
+
+def table_discovery(table_rows: DataFrame) -> DataFrame:
     """One row per (table, column) ever seen: inferred type, first file date, file count, position.
 
+    ``table_rows`` are rows of catalog tables; header rows carry no values.
     Cells are reduced per (table, column, file) first, then per (table,
     column); both aggregations combine map-side.
     """
-    sheets = sheet_recs.select("table_name", F.col("key").alias("file"), F.col("snapshot_date").alias("file_date"),
-                               "names", "values")
-    reports = csv_rows.select(F.concat(F.lit("hhs_"), F.col("type")).alias("table_name"),
-                              F.concat_ws("/", F.col("type"), F.col("day").cast("string"), F.col("name")).alias("file"),
-                              F.col("day").alias("file_date"), "names", "values")
-    cells = sheets.unionByName(reports).select(
-        "table_name", "file", "file_date",
-        F.posexplode("names").alias("pos", "column_name"), "values")
-    value = F.trim(F.element_at(F.col("values"), F.col("column_name")))
+    rows = table_rows.select("table_name", F.struct("key", "year", "month", "day").alias("file"),
+                             F.make_date("year", "month", "day").alias("file_date"),
+                             F.transform("names", lambda n, i: F.struct(
+                                 n.alias("name"), i.alias("pos"), F.when(F.col("row_no") > 1, F.element_at("values", n)).alias("value"))).alias("cells"))
+    cells = rows.select("table_name", "file", "file_date", F.inline("cells").alias("column_name", "pos", "value"))
+    value = F.trim("value")
     non_empty = F.coalesce(value != "", F.lit(False))
     numeric = F.coalesce(value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), F.lit(False))
     per_file = cells.groupBy("table_name", "column_name", "file").agg(

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every carelake job relies on: UTC day boundaries, adaptive
 # execution (coalescing, skew splitting, join switching) and Arrow transfer
@@ -68,3 +68,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run's output, under the shared checkpoint folder."""
     path = os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` and read it back, so that several readers share one evaluation."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

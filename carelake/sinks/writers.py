@@ -1,4 +1,4 @@
-"""Writers for archives, bundle files, clinical tables, sheet CSVs and the catalog.
+"""Writers for archives, bundle files and clinical tables.
 
 Every writer partitions by date parts (plus ``batch_id`` where a batch may
 be rewritten) and uses dynamic partition overwrite, so replaying a batch
@@ -7,9 +7,7 @@ replaces exactly its own partitions and nothing else.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -65,52 +63,3 @@ def write_clinical_tables(tables: dict[str, DataFrame], root: str, run_date: str
     for name, table in tables.items():
         out = table.select("*", *_date_parts(run_date), F.lit(batch_id).alias("batch_id"))
         write_partitioned(out, f"{root}/{name}", ["year", "month", "day", "batch_id"])
-
-
-def _csv_field(cell: Column) -> Column:
-    """One CSV field: quoted when it holds a comma, quote or line break."""
-    needs = cell.rlike(r'[",\r\n]')
-    return F.when(needs, F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(cell)
-
-
-def sheet_csv_lines(rows: DataFrame) -> DataFrame:
-    """Rows of sheets (feed, sheet, year, month, day, key, arrived_at, row_no, cells) as CSV text lines.
-
-    The file name ends in a hash of key and arrival, so no workbook replaces another.
-    """
-    line = F.array_join(F.transform("cells", _csv_field), ",")
-    return rows.select("feed", "sheet", "year", "month", "day", "key", "row_no", line.alias("value"),
-                       F.concat(F.regexp_replace(F.substring_index("key", "/", -1), r"[^A-Za-z0-9._ -]", "_"), F.lit("-"),
-                                F.substring(F.md5(F.concat_ws("|", "key", "arrived_at")), 1, 12)).alias("file"))
-
-
-def write_sheet_csvs(lines: DataFrame, path: str) -> None:
-    """One headed CSV per sheet and workbook under feed/sheet/year/month/day/file."""
-    parts = ["feed", "sheet", "year", "month", "day", "file"]
-    ordered = lines.repartition(*parts).sortWithinPartitions(*parts, "row_no")
-    write_partitioned(ordered.select(*parts, "value"), path, parts, fmt="text")
-
-
-def partition_folder(spark: SparkSession, column: str, value: str) -> str:
-    """The folder name that Spark's writers give a partition value."""
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{column}={escape(value)}"
-
-
-def register_table(spark: SparkSession, table_name: str, path: str) -> None:
-    """Name a partitioned CSV folder in the catalog and make all its partitions readable.
-
-    The catalog takes letters, digits and underscores only; other characters
-    of the name become underscores.  A table that stands over another folder
-    is named anew over this one; its old files stay where they are.
-    """
-    quoted = "`" + re.sub(r"[^A-Za-z0-9_]", "_", table_name) + "`"
-    if spark.catalog.tableExists(quoted):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").where("col_name = 'Location'").first()
-        if described.data_type.removeprefix("file:").lstrip("/") != path.removeprefix("file:").lstrip("/"):
-            spark.sql(f"DROP TABLE {quoted}")
-    if not spark.catalog.tableExists(quoted):
-        spark.catalog.createTable(quoted, path=path, source="csv", header="true")
-    if any(c.isPartition for c in spark.catalog.listColumns(quoted)):
-        spark.catalog.recoverPartitions(quoted)
-    spark.catalog.refreshTable(quoted)

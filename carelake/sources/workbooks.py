@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import sys
 import io
+import itertools
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.parsers import expat
 
@@ -32,6 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHEET_ROWS = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("md5", T.StringType()),
     T.StructField("sheet", T.StringType()),
     T.StructField("sheet_index", T.IntegerType()),
     T.StructField("row_no", T.IntegerType()),
@@ -58,23 +61,37 @@ def _column_index(letters: str) -> int:
     return n - 1
 
 
-def _parse(data: bytes, start, end, chars) -> None:
-    if b"<!DOCTYPE" in data or b"<!ENTITY" in data:
-        raise WorkbookError("entity declarations are not accepted")
+CHUNK = 1 << 16
+
+
+def _no_doctype(*_args) -> None:
+    raise WorkbookError("entity declarations are not accepted")
+
+
+def _parse(zf: zipfile.ZipFile, part: str, start=None, end=None, chars=None) -> Iterator[None]:
+    """Unzip and parse one part piece by piece; control returns to the caller after each."""
     parser = expat.ParserCreate(namespace_separator="|")
+    parser.StartDoctypeDeclHandler = _no_doctype
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.CharacterDataHandler = chars
     parser.buffer_text = True
-    parser.Parse(data, True)
+    with zf.open(part) as stream:
+        while piece := stream.read(CHUNK):
+            parser.Parse(piece)
+            yield
+    parser.Parse(b"", True)
+    yield
 
 
-def _local(name: str) -> str:
-    return name.rsplit("|", 1)[-1]
+def _read(*args) -> None:
+    """Parse a whole part."""
+    for _ in _parse(*args):
+        pass
 
 
-def _read_part(zf: zipfile.ZipFile, name: str) -> bytes:
-    return zf.read(name)
+def _local(name: str) -> str:
+    return name.rsplit("|", 1)[-1]
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -106,7 +123,7 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         if state["in_t"]:
             state["buf"].append(text)
 
-    _parse(_read_part(zf, "xl/sharedStrings.xml"), start, end, chars)
+    _read(zf, "xl/sharedStrings.xml", start, end, chars)
     return out
 
 
@@ -118,7 +135,7 @@ def _sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
         if _local(name) == "Relationship":
             rels[attrs.get("Id")] = attrs.get("Target", "")
 
-    _parse(_read_part(zf, "xl/_rels/workbook.xml.rels"), rel_start, lambda n: None, lambda t: None)
+    _read(zf, "xl/_rels/workbook.xml.rels", rel_start)
     sheets: list[tuple[str, str]] = []
 
     def wb_start(name, attrs):
@@ -128,12 +145,12 @@ def _sheet_list(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
             path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
             sheets.append((attrs.get("name", ""), path))
 
-    _parse(_read_part(zf, "xl/workbook.xml"), wb_start, lambda n: None, lambda t: None)
+    _read(zf, "xl/workbook.xml", wb_start)
     return sheets
 
 
-def _sheet_rows(data: bytes, shared: list[str]) -> list[tuple[int, list[str]]]:
-    """(zero-based row index, cells) for every row present in a worksheet."""
+def _sheet_rows(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """(zero-based row index, cells) for every row present in a worksheet, while it is unzipped."""
     rows: list[tuple[int, list[str]]] = []
     st = {"row": None, "cells": None, "next_row": 0, "next_col": 0, "col": 0, "type": None,
           "text": None, "capture": False, "in_is": False, "in_rph": False}
@@ -189,42 +206,48 @@ def _sheet_rows(data: bytes, shared: list[str]) -> list[tuple[int, list[str]]]:
         if st["capture"] and st["text"] is not None:
             st["text"].append(text)
 
-    _parse(data, start, end, chars)
-    return rows
+    for _ in _parse(zf, part, start, end, chars):
+        yield from rows
+        rows.clear()
+
 
+def read_workbook(content: bytes) -> list[tuple[str, int, Iterator[tuple[int, list[str]]]]]:
+    """All sheets of one workbook: (name, index, rows), where rows are read as they are taken.
 
-def read_workbook(content: bytes) -> list[tuple[str, int, list[tuple[int, list[str]]]]]:
-    """All sheets of one workbook: (name, index, rows)."""
+    Every part is parsed to its end before, so a damaged workbook gives no row.
+    """
     try:
         zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
-        shared = _shared_strings(zf)
-        out = []
-        for index, (name, path) in enumerate(_sheet_list(zf)):
-            out.append((name, index, _sheet_rows(_read_part(zf, path), shared)))
-        return out
-    except (zipfile.BadZipFile, KeyError, expat.ExpatError, ValueError, OSError, EOFError) as exc:
+        shared, sheets = _shared_strings(zf), _sheet_list(zf)
+        for _, path in sheets:
+            _read(zf, path)
+        return [(name, index, _sheet_rows(zf, path, shared)) for index, (name, path) in enumerate(sheets)]
+    except (zipfile.BadZipFile, zlib.error, KeyError, expat.ExpatError, ValueError, OSError, EOFError, NotImplementedError, RuntimeError) as exc:
         raise WorkbookError(str(exc)) from exc
 
 
+def _records(key: str, arrived_at, md5: str, content: bytes) -> Iterator[tuple]:
+    """Rows of one workbook from each sheet's second row on, or one row that tells why it cannot be read."""
+    try:
+        sheets = read_workbook(content)
+    except WorkbookError as exc:
+        yield key, arrived_at, md5, None, None, None, None, None, str(exc) or "unreadable"
+        return
+    for name, index, rows in sheets:
+        header = None
+        for row_no, cells in rows:
+            if row_no == 1:
+                header = cells
+            if row_no >= 1:
+                yield key, arrived_at, md5, name, index, row_no, cells, header, None
+
+
 def _split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in SHEET_ROWS.fields]
     for batch in batches:
-        out = []
-        for key, arrived_at, content in zip(batch["key"], batch["arrived_at"], batch["content"]):
-            try:
-                sheets = read_workbook(content)
-            except WorkbookError as exc:
-                out.append((key, arrived_at, None, None, None, None, None, str(exc) or "unreadable"))
-                continue
-            for name, index, rows in sheets:
-                header = next((cells for row_no, cells in reversed(rows) if row_no == 1), None)
-                for row_no, cells in rows:
-                    if row_no >= 1:
-                        out.append((key, arrived_at, name, index, row_no, cells, header, None))
-                    if len(out) >= ROWS_AT_ONCE:
-                        yield pd.DataFrame(out, columns=columns)
-                        out = []
-        yield pd.DataFrame(out, columns=columns)
+        records = itertools.chain.from_iterable(_records(*row) for row in batch[columns[:3] + ["content"]].itertuples(index=False, name=None))
+        while out := list(itertools.islice(records, ROWS_AT_ONCE)):
+            yield pd.DataFrame(out, columns=columns)
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -233,8 +256,8 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
     Rows carry the latest arrival of their own content, where it is known.
     """
     arrived = F.col("arrived_at") if "arrived_at" in workbooks.columns else F.lit(None).cast("timestamp")
-    distinct = workbooks.select("key", "content", arrived.alias("arrived_at")).groupBy("key", "content").agg(
-        F.max("arrived_at").alias("arrived_at"))
+    distinct = workbooks.select("key", "content", arrived.alias("arrived_at")).groupBy("key", F.md5("content").alias("md5")).agg(
+        F.max("arrived_at").alias("arrived_at"), F.min("content").alias("content"))
     return distinct.mapInPandas(_split_batches, SHEET_ROWS)
 
 

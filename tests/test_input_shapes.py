@@ -11,7 +11,6 @@ from carelake.functions.numbers import to_capacity_decimal, to_integer
 from carelake.functions.time import iso_instant
 from carelake.jobs import streams
 from carelake.operators import capacity, intake
-from carelake.sinks import writers
 from carelake.sources.csv_reports import report_rows, unique_names
 
 
@@ -46,20 +45,3 @@ def test_small_text_rules(spark):
     assert _value(spark, to_integer(F.lit("99999999999999999999"))) is None
     assert _value(spark, F.unix_seconds(iso_instant(F.lit("2021-06-01T06:00:00+0600")))) == 1622505600
     assert _value(spark, intake.decode_base64(F.lit("QUJ\n"))) is None
-
-
-def test_registered_tables_show_every_day(spark, tmp_path):
-    """Registering again after a new day, and over a new folder, reads all rows; the sheet name has an apostrophe."""
-    def lines(days):
-        rows = [("daily", "St. John's", 2021, 6, d, f"k{d}", r, text) for d in days for r, text in ((1, "hospital,beds"), (2, f"A,{d}"))]
-        frame = spark.createDataFrame(rows, "feed string, sheet string, year int, month int, day int, key string, row_no int, value string")
-        return frame.withColumn("file", F.col("key"))
-
-    for folder in ("one", "two"):
-        path = str(tmp_path / folder)
-        table = os.path.join(path, writers.partition_folder(spark, "feed", "daily"), writers.partition_folder(spark, "sheet", "St. John's"))
-        for days in ([1], [2, 3]):
-            writers.write_sheet_csvs(lines(days), path)
-            writers.register_table(spark, "beds_st__john's", table)
-        assert sorted(int(r.beds) for r in spark.table("beds_st__john_s").collect()) == [1, 2, 3]
-    spark.sql("DROP TABLE beds_st__john_s")
