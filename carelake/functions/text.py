@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def base_name(key: Column) -> Column:
@@ -38,3 +39,14 @@ def table_suffix(sheet: Column) -> Column:
 def first_token(name: Column) -> Column:
     """The text up to the first space, or the whole text when it has none."""
     return F.substring_index(name, " ", 1)
+
+
+def strict_json(text: Column, schema: T.DataType) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null.
+
+    Spark's parser takes single quotes and ignores what follows the first
+    value.  Inside the brackets of a list, trailing text is an error or a
+    second element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, 0))

@@ -54,7 +54,7 @@ def resource_archive(spark: SparkSession, root: str, run_time: int = DEFAULT_RUN
     receipts = delivery.resource_receipts(delivery.resource_split(read_table(spark, root, "fhir_bundles")), run_time)
     writers.write_partitioned(receipts, path, ["resource_type", "year", "month", "day"])
     back = spark.read.parquet(path)
-    return back.select("message_id", "position", "resource_type", "creation_date", "status", "archive_key", "content")
+    return back.select("message_id", "filename", "position", "resource_type", "creation_date", "status", "archive_key", "content")
 
 
 def fhir_delivery(spark: SparkSession, root: str, folder: str | None = None, transport: delivery.Transport | None = None,

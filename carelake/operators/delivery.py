@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.text import strict_json
 from carelake.functions.time import epoch_seconds_date
 from carelake.sources.bundles import bundle_filename
 
@@ -47,7 +48,7 @@ def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     reused by many writes costs one row per task before the exchange.
     """
     distinct = raw.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])
-    fr = F.from_json("bundle", RAW_ENTRIES).getField("fhirResource")
+    fr = strict_json(F.col("bundle"), RAW_ENTRIES).getField("fhirResource")
     parsed = distinct.select("message_id", bundle_filename(F.col("file_name")).alias("filename"),
                              "written_at", "bundle", fr.alias("fr"),
                              F.xxhash64("message_id", "file_name", "written_at", "bundle").alias("bundle_hash"))
@@ -97,7 +98,7 @@ def resource_receipts(split: DataFrame, run_time: int) -> DataFrame:
         F.col("resource_type"), F.year(day), F.month(day), F.dayofmonth(day),
         F.col("message_id"), F.lit(run_time), F.col("filename"))
     return ready.select(
-        "message_id", "position", "resource_type",
+        "message_id", "filename", "position", "resource_type",
         F.lit(run_time).cast("bigint").alias("creation_date"),
         F.lit("CREATED").alias("status"),
         key.alias("archive_key"),

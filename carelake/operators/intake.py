@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.text import base_name, last_suffix, url_decode_once
+from carelake.functions.text import base_name, last_suffix, url_decode_once, strict_json
 from carelake.functions.xml import strict_xml
 
 # Message types accepted in MSH-9, each counted once as a substring.
@@ -198,7 +198,7 @@ def first_deliveries(queue: DataFrame) -> DataFrame:
 def notification_unwrap(queue: DataFrame) -> DataFrame:
     """One file event per record of each message's first delivery."""
     first = first_deliveries(queue)
-    records = F.from_json("body", NOTIFICATION_BODY).getField("Records")
+    records = strict_json(F.col("body"), NOTIFICATION_BODY).getField("Records")
     exploded = first.select("message_id", "sent_at", F.posexplode(records).alias("position", "r"))
     pos = F.col("position")
     return exploded.select(

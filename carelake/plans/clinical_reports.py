@@ -111,17 +111,17 @@ def distinct_patients_approx(raw: DataFrame, rsd: float = 0.008) -> DataFrame:
     )
 
 
-def patient_latest_demographics(raw: DataFrame) -> DataFrame:
+def patient_latest_demographics(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Latest demographic row per patient, chosen by (written_at, message_id, entry position).
 
-    ``max_by`` over a struct key picks the winner with one map-side-combined
-    aggregation, so a patient with very many documents never forms a large
-    group in one task.
+    ``extra`` names further columns of the person table to keep.  ``max_by``
+    over a struct key picks the winner with one map-side-combined aggregation,
+    so a patient with very many documents never forms a large group in one task.
     """
     persons = _with_written_at(raw, "person").where(F.col("person_id").isNotNull() & (F.col("person_id") != ""))
     order_key = F.struct("written_at", "message_id", "entry_pos")
     payload = F.struct("birthdate", "gender", "lastname", "firstname", "address", "city", "state",
-                       "postalCode", "message_id", "written_at")
+                       "postalCode", "message_id", "written_at", *extra)
     agg = persons.groupBy("person_id").agg(
         F.max_by(payload, order_key).alias("p"),
         F.min("written_at").alias("first_written"),

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.text import strict_json
+
 CODING = T.ArrayType(T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("display", T.StringType()),
@@ -43,6 +45,10 @@ RESOURCE = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("type", T.StringType()),
     T.StructField("name", T.StringType()),
+    T.StructField("identifier", T.ArrayType(T.StructType([
+        T.StructField("system", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]))),
     T.StructField("birthDate", T.StringType()),
     T.StructField("gender", T.StringType()),
     T.StructField("extension", T.ArrayType(T.StructType([
@@ -110,7 +116,7 @@ def parse_bundles(raw: DataFrame) -> DataFrame:
     # of a one-element array).  A generator's output is a plan boundary, so
     # the optimizer cannot copy the JSON parse into each of the many
     # expressions that read the entries.
-    fr = F.from_json("bundle", BUNDLE).getField("fhirResource")
+    fr = strict_json(F.col("bundle"), BUNDLE).getField("fhirResource")
     keys = ["message_id", "filename", "written_at", "bundle_hash"]
     parsed = raw.select(
         "message_id",
