@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import convert, delivery, fhir
 from carelake.plans import clinical_reports as reports
+from carelake.session import work_folder
 from carelake.sources import bundles
 from carelake.sources.tables import read_table
 
@@ -96,10 +97,13 @@ def bundle_ambiguity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clinical_tables_upsert(spark: SparkSession, root: str, cutoff: str = "2021-01-01 00:00:00") -> DataFrame:
-    """Merge bundles written from ``cutoff`` on into those written before it."""
-    raw = _raw(spark, root)
+    """Merge bundles written from ``cutoff`` on into those written before it, in all five tables; the person rows."""
+    raw, folder = _raw(spark, root), work_folder(spark, "clinical_tables")
     at = F.to_timestamp(F.lit(cutoff))
-    return reports.clinical_person_upsert(raw.where(F.col("written_at") < at), raw.where(F.col("written_at") >= at))
+    batches = raw.where(F.col("written_at") < at), raw.where(F.col("written_at") >= at)
+    for name, table in reports.merged_clinical_tables(*batches).items():
+        table.write.parquet(f"{folder}/{name}")
+    return reports.merged_person_rows(*batches)
 
 
 def transaction_bundle(spark: SparkSession, root: str) -> DataFrame:

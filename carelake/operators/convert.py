@@ -3,12 +3,12 @@
 The conversion is bounded: it produces exactly the fields the clinical
 tables read, following the public layout of the two formats.
 
-* CCD is parsed with ``from_xml`` and an explicit schema: the document id
-  and code give the Composition, the custodian the Organization, the
-  patient role the Patient (primary name ``usual``, primary address
-  ``home``), problem observations the Conditions, administered materials the
-  Medications, encounter entries the Encounters and result observations the
-  Observations.
+* The head of a CCD is parsed with ``from_xml``: the document id and code give
+  the Composition, the custodian the Organization and the patient role the
+  Patient (primary name ``usual``, primary address ``home``, race and
+  ethnicity).  Its statements are found at any depth: problem observations
+  give the Conditions, administered materials the Medications, encounters the
+  Encounters and all other observations the Observations.
 * HL7 v2 is split into segments, fields and components with ``split``; all
   accepted message types use one admission template: MSH-4 gives the
   Organization, PID the Patient, PV1 the Encounter, DG1 the Conditions and
@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.ccd import ccd_statements
 from carelake.functions.text import base_name
+from carelake.operators.fhir import ETHNICITY_URL, RACE_URL
 
 _CODE = "struct<_code: string, _codeSystem: string, _displayName: string>"
 CCD_SCHEMA = (
@@ -34,17 +36,9 @@ CCD_SCHEMA = (
     "addr: array<struct<_use: string, streetAddressLine: array<string>, city: string, state: string, "
     "postalCode: string, country: string>>, "
     "patient: struct<name: array<struct<_use: string, given: array<string>, family: string>>, "
-    "administrativeGenderCode: struct<_code: string>, birthTime: struct<_value: string>>>>, "
-    "custodian struct<assignedCustodian: struct<representedCustodianOrganization: struct<name: string>>>, "
-    "component struct<structuredBody: struct<component: array<struct<section: struct<entry: array<struct<"
-    f"act: struct<entryRelationship: array<struct<observation: struct<value: {_CODE}>>>>, "
-    "substanceAdministration: struct<consumable: struct<manufacturedProduct: struct<manufacturedMaterial: "
-    f"struct<code: {_CODE}>>>>, "
-    f"encounter: struct<id: array<struct<_extension: string>>, code: {_CODE}, "
-    "effectiveTime: struct<low: struct<_value: string>, high: struct<_value: string>>>, "
-    f"observation: struct<code: {_CODE}, statusCode: struct<_code: string>, "
-    "effectiveTime: struct<_value: string>, interpretationCode: struct<_code: string>>"
-    ">>>>>>>"
+    "administrativeGenderCode: struct<_code: string>, birthTime: struct<_value: string>, "
+    "raceCode: array<struct<_displayName: string>>, ethnicGroupCode: array<struct<_displayName: string>>>>>, "
+    "custodian struct<assignedCustodian: struct<representedCustodianOrganization: struct<name: string>>>"
 )
 
 GENDERS = {"M": "male", "F": "female", "O": "other", "U": "unknown"}
@@ -92,12 +86,11 @@ def _no_nulls(arr: Column) -> Column:
 # then render.  Every stage refers to the previous one's columns, so no part
 # of a document is parsed or split more than once.
 
-def _oid(system: Column) -> Column:
-    return F.when(system.isNotNull(), F.concat(F.lit("urn:oid:"), system))
-
-
-def _ccd_code(c: Column) -> Column:
-    return F.struct(_coding(c.getField("_code"), c.getField("_displayName"), _oid(c.getField("_codeSystem"))).alias("coding"))
+def _spoken(url: str, codes: Column) -> Column:
+    """A race or ethnicity extension with the text of the first code."""
+    text = F.get(codes, 0).getField("_displayName")
+    return F.when(text != "", F.struct(F.lit(url).alias("url"), F.array(F.struct(
+        F.lit("text").alias("url"), text.alias("valueString"))).alias("extension")))
 
 
 def ccd_resources(docs: DataFrame) -> DataFrame:
@@ -105,12 +98,7 @@ def ccd_resources(docs: DataFrame) -> DataFrame:
     parsed = docs.withColumn("_doc", F.from_xml(F.col("content").cast("string"), CCD_SCHEMA))
     doc = F.col("_doc")
     role = doc.getField("recordTarget").getField("patientRole")
-    parts = parsed.select(
-        "*",
-        role.alias("_role"),
-        F.flatten(F.transform(doc.getField("component").getField("structuredBody").getField("component"),
-                              lambda c: F.coalesce(c.getField("section").getField("entry"), F.array()))).alias("_entries"),
-    )
+    parts = parsed.select("*", role.alias("_role"), ccd_statements("content").alias("_entries"))
     role = F.col("_role")
     patient = role.getField("patient")
     name = F.get(patient.getField("name"), 0)
@@ -133,29 +121,22 @@ def ccd_resources(docs: DataFrame) -> DataFrame:
         F.when(addr.isNotNull(), F.array(F.struct(
             F.lit("home").alias("use"), addr.getField("streetAddressLine").alias("line"), addr.getField("city").alias("city"),
             addr.getField("state").alias("state"), addr.getField("postalCode").alias("postalCode"),
-            addr.getField("country").alias("country")))).alias("address")))
-    conditions = F.flatten(F.transform(entries, lambda e: F.coalesce(F.transform(
-        _no_nulls(F.transform(F.coalesce(e.getField("act").getField("entryRelationship"), F.array()),
-                              lambda r: r.getField("observation").getField("value"))),
-        lambda v: _resource_json("Condition", _ccd_code(v).alias("code"))), F.array())))
-    medications = F.transform(
-        _no_nulls(F.transform(entries, lambda e: e.getField("substanceAdministration").getField("consumable")
-                              .getField("manufacturedProduct").getField("manufacturedMaterial").getField("code"))),
-        lambda c: _resource_json("Medication", _ccd_code(c).alias("code")))
-    encounters = F.transform(
-        _no_nulls(F.transform(entries, lambda e: e.getField("encounter"))),
-        lambda en: _resource_json(
-            "Encounter", F.get(en.getField("id"), 0).getField("_extension").alias("id"),
-            F.array(_ccd_code(en.getField("code"))).alias("type"),
-            F.struct(_hl7_date(en.getField("effectiveTime").getField("low").getField("_value")).alias("start"),
-                     _hl7_date(en.getField("effectiveTime").getField("high").getField("_value")).alias("end")).alias("period")))
-    observations = F.transform(
-        _no_nulls(F.transform(entries, lambda e: e.getField("observation"))),
-        lambda o: _resource_json(
-            "Observation", o.getField("statusCode").getField("_code").alias("status"), _ccd_code(o.getField("code")).alias("code"),
-            _hl7_date(o.getField("effectiveTime").getField("_value")).alias("effectiveDateTime"),
-            F.when(o.getField("interpretationCode").isNotNull(), F.array(F.struct(F.array(F.struct(
-                o.getField("interpretationCode").getField("_code").alias("code"))).alias("coding")))).alias("interpretation")))
+            addr.getField("country").alias("country")))).alias("address"),
+        F.nullif(_no_nulls(F.array(_spoken(RACE_URL, patient.getField("raceCode")), _spoken(ETHNICITY_URL, patient.getField("ethnicGroupCode")))),
+                 F.array()).alias("extension")))
+    code = lambda e: F.struct(e["coding"].alias("coding"))
+
+    def each(kind: str, *fields) -> Column:
+        return F.transform(F.filter(entries, lambda e: e["kind"] == kind), lambda e: _resource_json(kind, *(f(e) for f in fields)))
+
+    coded = lambda e: code(e).alias("code")
+    conditions, medications = each("Condition", coded), each("Medication", coded)
+    encounters = each(
+        "Encounter", lambda e: e["id"].alias("id"), lambda e: F.when(F.size(e["coding"]) > 0, F.array(code(e))).alias("type"),
+        lambda e: F.struct(_hl7_date(e["start"]).alias("start"), _hl7_date(e["end"]).alias("end")).alias("period"))
+    observations = each(
+        "Observation", lambda e: e["status"].alias("status"), coded, lambda e: _hl7_date(e["at"]).alias("effectiveDateTime"),
+        lambda e: F.when(e["flag"].isNotNull(), F.array(F.struct(F.array(F.struct(e["flag"].alias("code"))).alias("coding")))).alias("interpretation"))
     head = _no_nulls(F.array(composition, organization, person))
     out = parts.withColumn("_resources", F.concat(head, encounters, conditions, medications, observations))
     return out.drop("_doc", "_role", "_entries")
@@ -174,7 +155,8 @@ def _field(seg: Column, i: int) -> Column:
 
 
 def _components(seg: Column, i: int) -> Column:
-    return F.split(_field(seg, i), r"\^", -1)
+    """Components of a field; of several repetitions, the first."""
+    return F.split(F.substring_index(_field(seg, i), "~", 1), r"\^", -1)
 
 
 def hl7_resources(docs: DataFrame) -> DataFrame:
@@ -211,8 +193,10 @@ def hl7_resources(docs: DataFrame) -> DataFrame:
                                            .alias("dischargeDisposition"))).alias("hospitalization")))
 
     def coded(s: Column, i: int) -> Column:
+        """A code and, where it has one, its alternate code."""
         c = _components(s, i)
-        return F.struct(_coding(_comp(c, 0), _comp(c, 1), _comp(c, 2)).alias("coding"))
+        other = F.when(F.get(c, 3) != "", _coding(_comp(c, 3), _comp(c, 4), _comp(c, 5)))
+        return F.struct(F.concat(_coding(_comp(c, 0), _comp(c, 1), _comp(c, 2)), F.coalesce(other, F.array())).alias("coding"))
 
     conditions = F.transform(F.col("_dg1"), lambda s: _resource_json("Condition", coded(s, 3).alias("code")))
     observations = F.transform(F.col("_obx"), lambda s: _resource_json(
