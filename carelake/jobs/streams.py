@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import work_folder
 from carelake.sources.tables import read_table, table_path
-from carelake.streaming import arrivals, changelog
+from carelake.streaming import arrivals, changelog, retry
 from carelake.streaming import capacity as capacity_stream
 from carelake.streaming import clinical as clinical_stream
 from carelake.streaming import ledger
@@ -61,3 +61,8 @@ def capacity_ingest(spark: SparkSession, root: str, folder: str | None = None) -
                                                  table_stream(spark, root, "feed_csv_files"))
     return capacity_stream.capacity_ingest(spark, files, read_table(spark, root, "hash_registry"),
                                            read_table(spark, root, "status_events"), folder)
+
+
+def retry_failed_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    tables = ("landed_documents", "status_events", "hash_registry", "queue_messages")
+    return retry.retry_failed_documents(spark, *(read_table(spark, root, name) for name in tables), folder or work_folder(spark, "retry"))

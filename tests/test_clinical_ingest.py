@@ -10,7 +10,7 @@ import pytest
 
 from carelake.operators import delivery, fhir
 from carelake.sinks.outbox import Outbox
-from carelake.streaming import changelog
+from carelake.streaming import changelog, retry
 from carelake.streaming.clinical import ClinicalIngest
 
 LANDED = "message_id string, channel string, bucket string, key string, arrived_at timestamp, content binary"
@@ -99,6 +99,21 @@ def test_a_stop_at_any_step_changes_nothing(spark, tmp_path, monkeypatch, stop):
     assert sorted(r.person_id for r in people.collect()) == ["P1", "P5", "P5"]
 
 
+def test_retry_takes_up_what_failed_again(spark, tmp_path):
+    """'bad' fails in both runs; 'twin' follows it; 'fine' completes in the first run and is left alone after it."""
+    landed = _landed(spark, [("bad", "a.hl7", 1, _hl7("P1")), ("twin", "b.hl7", 2, _hl7("P1")), ("fine", "c.hl7", 3, _hl7("P2")), ("zip", "x.zip", 4, b"x"),
+                             ("other", "d.hl7", 5, _hl7("P3"))])
+    events = spark.createDataFrame([(m, i, "FAILED", f"e-{m}", 0) for i, m in enumerate(["bad", "twin", "fine", "zip"])] + [("other", 9, "VALID", None, 0)],
+                                   "message_id string, seq long, status string, error string, creation_date long")
+    claims = spark.createDataFrame([(_hl7("P2"),)], "content binary").selectExpr("md5(content) md5", "'document' scope", "'fine' owner_id", "'f' filename", "0L creation_date")
+    sent = spark.createDataFrame([], "message_id string, sent_at timestamp")
+    refuse = lambda key, payload: 400 if key.startswith("bad") else 201
+    runs = [retry.retry_failed_documents(spark, landed, events, claims, sent, str(tmp_path), transport=refuse).collect() for _ in range(2)]
+    assert {tuple(r) for r in runs[0]} == {("bad", "e-bad", "lead", "FAILED"), ("twin", "e-twin", "follow", "FAILED"), ("fine", "e-fine", "lead", "COMPLETED"),
+                                           ("zip", "e-zip", "compressed", "FAILED")}
+    assert {(r.message_id, r.verdict, r.status) for r in runs[1]} == {("bad", "lead", "FAILED"), ("twin", "follow", "FAILED"), ("zip", "compressed", "FAILED")}
+
+
 def test_outbox_sends_once_within_the_rate(spark, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
