@@ -49,4 +49,5 @@ def strict_json(text: Column, schema: T.DataType) -> Column:
     second element.
     """
     listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, 0))
+    # The lambda's argument keeps the parse from being written out twice.
+    return F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)

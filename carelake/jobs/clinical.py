@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import convert, delivery, fhir
 from carelake.plans import clinical_reports as reports
-from carelake.session import work_folder
+from carelake.session import stored, work_folder
 from carelake.sources import bundles
 from carelake.sources.tables import read_table
 
@@ -100,10 +100,10 @@ def clinical_tables_upsert(spark: SparkSession, root: str, cutoff: str = "2021-0
     """Merge bundles written from ``cutoff`` on into those written before it, in all five tables; the person rows."""
     raw, folder = _raw(spark, root), work_folder(spark, "clinical_tables")
     at = F.to_timestamp(F.lit(cutoff))
-    batches = raw.where(F.col("written_at") < at), raw.where(F.col("written_at") >= at)
-    for name, table in reports.merged_clinical_tables(*batches).items():
+    judged = stored(reports.merged_bundles(raw.where(F.col("written_at") < at), raw.where(F.col("written_at") >= at)), f"{folder}/bundles")
+    for name, table in fhir.clinical_tables(judged).items():
         table.write.parquet(f"{folder}/{name}")
-    return reports.merged_person_rows(*batches)
+    return reports.current_persons(judged)
 
 
 def transaction_bundle(spark: SparkSession, root: str) -> DataFrame:

@@ -41,8 +41,8 @@ def bundle_sink(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE
 def dataset_sink(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Write the five tables of accepted bundles and report rows per table and message."""
     folder = work_folder(spark, "dataset_sink")
-    parsed = bundle_source.parse_bundles(read_table(spark, root, "fhir_bundles"))
-    tables = fhir.clinical_tables(parsed)
+    judged = stored(fhir.with_verdict(bundle_source.parse_bundles(read_table(spark, root, "fhir_bundles"))), os.path.join(folder, "judged"))
+    tables = fhir.clinical_tables(judged)
     writers.write_clinical_tables(tables, folder, run_date)
     written = {name: spark.read.schema(table.schema).parquet(os.path.join(folder, name)) for name, table in tables.items()}
     return writers.dataset_counts(written, run_date)

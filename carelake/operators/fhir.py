@@ -223,8 +223,9 @@ def build_datasets(parsed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def accepted_bundles(parsed: DataFrame) -> DataFrame:
-    """Bundles that pass validation, with their context columns."""
-    return with_verdict(parsed).where(F.col("accepted"))
+    """Bundles that pass validation, with their context columns; bundles judged before are not judged again."""
+    judged = parsed if "accepted" in parsed.columns else with_verdict(parsed)
+    return judged.where(F.col("accepted"))
 
 
 def _explode_resources(accepted: DataFrame, resource_type: str) -> DataFrame:
@@ -347,7 +348,11 @@ def observations(parsed: DataFrame) -> DataFrame:
 
 
 def clinical_tables(parsed: DataFrame) -> dict[str, DataFrame]:
-    """All five tables over the same parsed bundles."""
+    """All five tables over the same parsed bundles.
+
+    Where all of them are written, store ``with_verdict(parsed)`` first and
+    pass that, so that each bundle is parsed and judged once, not five times.
+    """
     return {
         "person": person(parsed),
         "encounters": encounters(parsed),

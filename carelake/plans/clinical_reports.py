@@ -157,15 +157,13 @@ def latest_bundle_per_message(raw: DataFrame) -> DataFrame:
     return latest.select(*[F.col("_b").getField(c).alias(c) for c in cols])
 
 
-def merged_clinical_tables(existing: DataFrame, update: DataFrame) -> dict[str, DataFrame]:
-    """The five tables after an update batch of bundles is merged into an existing one; the latest write per message wins."""
-    return fhir.clinical_tables(parse_bundles(latest_bundle_per_message(existing.unionByName(update))))
+def merged_bundles(existing: DataFrame, update: DataFrame) -> DataFrame:
+    """Judged bundles after an update batch is merged into an existing one; the latest write per message wins."""
+    return fhir.with_verdict(parse_bundles(latest_bundle_per_message(existing.unionByName(update))))
 
 
-def merged_person_rows(existing: DataFrame, update: DataFrame) -> DataFrame:
-    """Person rows of the same merge, with the time of the write they come from."""
-    merged = latest_bundle_per_message(existing.unionByName(update))
-    persons = fhir.person_rows(fhir.accepted_bundles(parse_bundles(merged))).dropDuplicates(
-        BUNDLE_KEY + ["entry_pos"])
+def current_persons(judged: DataFrame) -> DataFrame:
+    """Person rows of merged bundles, with the time of the write they come from."""
+    persons = fhir.person_rows(fhir.accepted_bundles(judged)).dropDuplicates(BUNDLE_KEY + ["entry_pos"])
     return persons.select("message_id", "person_id", "birthdate", "gender", "lastname", "firstname",
                           "city", "state", "filename", "written_at")

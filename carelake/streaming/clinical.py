@@ -134,9 +134,9 @@ class ClinicalIngest:
         written = self._write(convert.convert_documents(documents), "bundles", batch_id)
         converted = written.where("status = 'CONVERTED'").select(
             "message_id", "file_name", F.to_timestamp(F.lit(self.run_date)).alias("written_at"), "bundle")
-        parsed = parse_bundles(converted)
-        writers.write_clinical_tables(fhir.clinical_tables(parsed), self.path("tables"), self.run_date, batch_id)
-        accepted = self._write(fhir.with_verdict(parsed).select("message_id", "accepted"), "accepted", batch_id)
+        judged = self._write(fhir.with_verdict(parse_bundles(converted)), "judged", batch_id)
+        writers.write_clinical_tables(fhir.clinical_tables(judged), self.path("tables"), self.run_date, batch_id)
+        accepted = judged.select("message_id", "accepted")
         sendable = converted.join(accepted.where("accepted"), "message_id", "left_semi")
         self.outbox.put(delivery.transaction_bundle(sendable), batch_id)
         self.outbox.deliver()
