@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import struct
+import threading
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -103,6 +104,24 @@ def _tokenizer(vocabulary: bytes) -> WordTokenizer:
     return WordTokenizer(vocabulary)
 
 
+# Seconds after which a worker without a packing task gives the tokenizer's memory back to other work.
+IDLE_SECONDS = 2
+_release: list[threading.Timer] = []
+
+
+def _borrow_tokenizer(vocabulary: bytes) -> WordTokenizer:
+    while _release:
+        _release.pop().cancel()
+    return _tokenizer(vocabulary)
+
+
+def _return_tokenizer() -> None:
+    timer = threading.Timer(IDLE_SECONDS, _tokenizer.cache_clear)
+    timer.daemon = True
+    timer.start()
+    _release.append(timer)
+
+
 class Packer:
     """Places examples one after another and gives back finished sequences as lists of pieces."""
 
@@ -187,7 +206,7 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, end_id: int = 1, lim
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = _tokenizer(vocabulary), Packer(limits)
+        tokenizer, packer = _borrow_tokenizer(vocabulary), Packer(limits)
         number, rows, size = TaskContext.get().partitionId() << 40, [], 0
 
         def table() -> pa.RecordBatch:
@@ -208,5 +227,6 @@ def pack_documents(documents: DataFrame, vocabulary: bytes, end_id: int = 1, lim
                 yield table()
                 rows, size = [], 0
         yield table()
+        _return_tokenizer()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), no_loss.alias("no_loss")).mapInArrow(run, PIECES)
