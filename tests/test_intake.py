@@ -8,6 +8,7 @@ import json
 
 from carelake.functions.xml import is_well_formed_xml
 from carelake.operators import intake
+from carelake.plans import intake_reports
 
 WHEN = dt.datetime(2021, 1, 8, 12, 0, 0)
 
@@ -96,3 +97,22 @@ def test_notifications_keep_every_record_and_drop_redeliveries(spark):
     assert got == [("q1", 0, "aws:s3"), ("q1#1", 1, "aws:s3"), ("q1#2", 2, "other")]
     files = {r.message_id: (r.key, r.file_name) for r in intake.file_records(events).collect()}
     assert files == {"q1": ("in/a b.xml", "a b.xml"), "q1#1": ("in/100%.xml", "100%.xml")}
+
+
+def test_quarantine_counts_all_but_exact_repeats(spark):
+    """The same made-up junk by two channels counts twice, an exact repeat once."""
+    row = ("m1", None, "api", "b", "junk.txt", "2021-06-01 00:00:00", b"junk")
+    landed = spark.createDataFrame([row, row, (*row[:2], "sftp", *row[3:])], "message_id string, request_id string, channel string, bucket string, key string, at string, content binary")
+    nothing = lambda schema: spark.createDataFrame([], schema)
+    found = intake_reports.quarantine_summary(
+        landed.selectExpr("* except (at)", "to_timestamp(at) arrived_at"), nothing("request_id string, body string, received_at timestamp"),
+        nothing("message_id string, file_name string, written_at timestamp, bundle string"), nothing("key string, arrived_at timestamp, content binary"),
+        nothing("execution_id string, failed_at timestamp, failure string")).collect()
+    assert [(r.source, r.reason, r.n_items) for r in found] == [("document", "format", 2)]
+
+
+def test_trailing_text_is_no_notification(spark):
+    body = '{"Records": [{"eventSource": "aws:s3", "s3": {"bucket": {"name": "b"}, "object": {"key": "k", "size": 1}}}]}'
+    rows = [("good", "r1", body), ("junk", "r2", body + " junk"), ("quotes", "r3", body.replace('"', "'"))]
+    queue = spark.createDataFrame(rows, "message_id string, receipt_handle string, body string").selectExpr("*", "timestamp_seconds(0) sent_at")
+    assert [r.message_id for r in intake.notification_unwrap(queue).collect()] == ["good"]
