@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from carelake.jobs import capacity as capacity_jobs
 from carelake.operators import capacity
-from carelake.plans import patient_reports, trace_reports
-from carelake.session import work_folder
+from carelake.plans import clinical_reports, exports, forecasts, patient_reports, public_health, trace_reports
+from carelake.session import checkpoint_dir, stored, work_folder
 from carelake.sources.tables import read_table
 
 
@@ -27,6 +27,36 @@ def readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
     return patient_reports.readmissions_30d(read_table(spark, root, "fhir_bundles"))
 
 
+def readmission_risk(spark: SparkSession, root: str) -> DataFrame:
+    encounters = patient_reports.latest_encounters(read_table(spark, root, "fhir_bundles"))
+    return patient_reports.readmission_risk(encounters, work_folder(spark, "readmission_risk"))
+
+
+def covid_case_report(spark: SparkSession, root: str) -> DataFrame:
+    return public_health.covid_case_report(read_table(spark, root, "fhir_bundles"), work_folder(spark, "covid_case_report"))
+
+
+def outbreak_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return public_health.outbreak_alerts(read_table(spark, root, "fhir_bundles"), work_folder(spark, "outbreak_alerts"))
+
+
+def sender_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    return clinical_reports.sender_data_quality(read_table(spark, root, "fhir_bundles"))
+
+
+def resource_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current resources as newline-delimited JSON per type and return them."""
+    folder = work_folder(spark, "resource_export")
+    current = stored(exports.resource_export(read_table(spark, root, "fhir_bundles")), f"{folder}/current")
+    exports.write_by_type(current, f"{folder}/ndjson")
+    return current
+
+
+def icu_forecast(spark: SparkSession, root: str, horizon: int = 7) -> DataFrame:
+    checkpoint_dir(spark)
+    return forecasts.icu_forecast(capacity_jobs.capacity_join(spark, root), horizon)
+
+
 def deidentified_export(spark: SparkSession, root: str, secret: bytes | None = None, as_of: str | None = None) -> DataFrame:
     """Write the five tables without identities and return the patient table.
 

@@ -258,9 +258,8 @@ def _tail() -> list:
     return [F.col(c) for c in TAIL_COLUMNS]
 
 
-def person_rows(accepted: DataFrame) -> DataFrame:
-    """Every Patient of accepted bundles, with the bundle's tail columns."""
-    r = F.col("r")
+def person_fields(r: Column) -> list[Column]:
+    """What the person table says of one Patient resource."""
     names = F.from_json(r.getField("name"), PATIENT_NAMES)
     usual = _last(F.filter(names, lambda n: n.getField("use") == "usual"))
     homes = F.filter(r.getField("address"), lambda a: a.getField("use") == "home")
@@ -274,8 +273,7 @@ def person_rows(accepted: DataFrame) -> DataFrame:
     def last_home_with(field: str) -> Column:
         return _last(F.filter(homes, lambda a: a.getField(field).isNotNull())).getField(field)
 
-    rows = _explode_resources(accepted, "Patient")
-    cols = [
+    return [
         r.getField("id").alias("person_id"),
         r.getField("birthDate").alias("birthdate"),
         r.getField("gender").alias("gender"),
@@ -289,7 +287,12 @@ def person_rows(accepted: DataFrame) -> DataFrame:
         last_home_with("country").alias("country"),
         last_home_with("postalCode").alias("postalCode"),
     ]
-    return rows.select(*BUNDLE_KEY, "entry_pos", *cols, "orgName", "doc_id", "doc_type")
+
+
+def person_rows(accepted: DataFrame) -> DataFrame:
+    """Every Patient of accepted bundles, with the bundle's tail columns."""
+    rows = _explode_resources(accepted, "Patient")
+    return rows.select(*BUNDLE_KEY, "entry_pos", *person_fields(F.col("r")), "orgName", "doc_id", "doc_type")
 
 
 PERSON_COLUMNS = ["person_id", "birthdate", "gender", "lastname", "firstname", "raceVal", "ethVal",

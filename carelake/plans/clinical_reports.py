@@ -118,7 +118,12 @@ def patient_latest_demographics(raw: DataFrame, extra: tuple[str, ...] = ()) ->
     over a struct key picks the winner with one map-side-combined aggregation,
     so a patient with very many documents never forms a large group in one task.
     """
-    persons = _with_written_at(raw, "person").where(F.col("person_id").isNotNull() & (F.col("person_id") != ""))
+    return latest_demographics(_with_written_at(raw, "person"), extra)
+
+
+def latest_demographics(persons: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The same from person rows that carry their bundle's key and their position."""
+    persons = persons.where(F.col("person_id").isNotNull() & (F.col("person_id") != ""))
     order_key = F.struct("written_at", "message_id", "entry_pos")
     payload = F.struct("birthdate", "gender", "lastname", "firstname", "address", "city", "state",
                        "postalCode", "message_id", "written_at", *extra)
@@ -130,6 +135,33 @@ def patient_latest_demographics(raw: DataFrame, extra: tuple[str, ...] = ()) ->
     return agg.select("person_id", "p.*", "first_written", "n_documents")
 
 
+def sender_data_quality(raw: DataFrame) -> DataFrame:
+    """Per sender and month: how many bundles are rejected, the main reason, and which patient details are missing.
+
+    Each bundle gives one row, and each further Patient of an accepted bundle
+    one more, so bundles are parsed once and counted at their first row.
+    """
+    judged = fhir.with_verdict(parse_bundles(raw))
+    patients = F.when(F.col("accepted"), fhir._of_type(F.col("entries"), "Patient"))
+    sender = F.when(F.col("status") == "OK", F.col("orgName")).alias("orgName")
+    rows = judged.select(*BUNDLE_KEY, sender, "reason", F.posexplode_outer(patients).alias("position", "r"))
+    details = {"no_race": "raceVal", "no_ethnicity": "ethVal", "no_birthdate": "birthdate", "no_address": "address"}
+    said = rows.select(*BUNDLE_KEY, "orgName", "reason", "position", F.col("r").isNotNull().alias("is_patient"), *fhir.person_fields(F.col("r")))
+    missing = [(F.col("is_patient") & (F.coalesce(F.col(c), F.lit("")) == "")).alias(name) for name, c in details.items()]
+    once = said.select(*BUNDLE_KEY, "orgName", "reason", "position", "is_patient", *missing).distinct()
+    by_reason = once.groupBy("orgName", utc_month(F.col("written_at")).alias("month"), "reason").agg(
+        F.count_if(F.coalesce(F.col("position"), F.lit(0)) == 0).alias("n"), F.count_if("is_patient").alias("n_patients"),
+        *(F.count_if(name).alias(name) for name in details))
+    rejected = F.col("reason").isNotNull()
+    totals = by_reason.groupBy("orgName", "month").agg(
+        F.sum("n").alias("n_bundles"), F.coalesce(F.sum(F.when(rejected, F.col("n"))), F.lit(0)).alias("n_rejected"),
+        F.min(F.when(rejected, F.struct((-F.col("n")).alias("n"), "reason"))).alias("top"), F.sum("n_patients").alias("n_patients"),
+        *(F.sum(name).alias(name) for name in details))
+    return totals.select("orgName", "month", "n_bundles", "n_rejected", (F.col("n_rejected") / F.col("n_bundles")).alias("rejected_share"),
+                         F.col("top.reason").alias("top_reason"), "n_patients",
+                         *(F.when(F.col("n_patients") > 0, F.col(name) / F.col("n_patients")).alias(name) for name in details))
+
+
 def bundle_ambiguity_report(raw: DataFrame) -> DataFrame:
     """Accepted bundles whose facts may be attributed to the wrong patient or encounter."""
     accepted = fhir.accepted_bundles(parse_bundles(raw))

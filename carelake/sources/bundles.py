@@ -103,26 +103,28 @@ def bundle_filename(file_name: Column) -> Column:
     return F.replace(file_name, F.lit(".json"), F.lit(""))
 
 
-def parse_bundles(raw: DataFrame) -> DataFrame:
+def parse_bundles(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Parse raw bundle rows and judge their shape (narrow, no shuffle).
 
     Adds ``filename``, ``bundle_hash`` (a 64-bit hash of the row, used to
     recognise exact repeats), ``entries`` (array of parsed resources; only
     meaningful when ``status`` is 'OK'), ``status`` ('OK' or 'REJECTED'),
     ``reason``, ``n_entries`` and ``bundle_type``.  The raw JSON column is
-    dropped.
+    dropped unless ``keep_text`` is set.
     """
     # The parse and the entry list each come out of a generator (``inline``
     # of a one-element array).  A generator's output is a plan boundary, so
     # the optimizer cannot copy the JSON parse into each of the many
     # expressions that read the entries.
     fr = strict_json(F.col("bundle"), BUNDLE).getField("fhirResource")
-    keys = ["message_id", "filename", "written_at", "bundle_hash"]
+    text = ["bundle"] if keep_text else []
+    keys = [*BUNDLE_KEY, *text]
     parsed = raw.select(
         "message_id",
         bundle_filename(F.col("file_name")).alias("filename"),
         "written_at",
         F.xxhash64("message_id", "file_name", "written_at", "bundle").alias("bundle_hash"),
+        *text,
         F.inline(F.array(F.struct(fr.alias("fr")))),
     )
     listed = parsed.select(*keys, F.col("fr.type").alias("bundle_type"), F.inline(F.array(F.struct(
