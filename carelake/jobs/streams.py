@@ -1,6 +1,6 @@
 """Streaming jobs over the raw tables, run to completion with ``availableNow``.
 
-Each job reads its table as a file stream (``maxFilesPerTrigger`` bounds a
+Each job reads its table as a file stream (``maxBytesPerTrigger`` bounds a
 micro-batch), keeps its checkpoint in a fresh folder under the shared
 checkpoint folder and returns the final result read back from storage.
 Restarting a job with the same folder resumes from its checkpoint.
@@ -20,15 +20,21 @@ from carelake.streaming import clinical as clinical_stream
 from carelake.streaming import ledger
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+# Bytes of files in a micro-batch.  Each batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 256 << 20
+
+
+def table_stream(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over one raw table, be it one file or a folder of part files.
 
+    A batch takes files of up to ``batch_bytes`` together, and at least one.
+
     The braces make the path a pattern that matches just this name; a stream
     takes a single file only by pattern.
     """
     schema = read_table(spark, root, name).schema
     folder, base = os.path.split(table_path(root, name))
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .parquet(os.path.join(folder, "{" + base + "}")))
 
 

@@ -125,7 +125,8 @@ def near_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         raise ValueError(f"the anchors cover distances of up to {MAX_BITS} bits")
     homes, copies = _with_anchors(distinct, True, "a"), _with_anchors(distinct, False, "b")
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return homes.join(copies, "anchor").where(close).select("a", "b").distinct()
+    # Each fingerprint becomes up to 34 rows here, which its table's size does not show: left alone, Spark would broadcast them.
+    return homes.join(copies.hint("merge"), "anchor").where(close).select("a", "b").distinct()
 
 
 def simhash_groups(

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from carelake.functions.text import strict_json
 from carelake.functions.time import epoch_seconds_date
+from carelake.operators.repeats import split_by_repeats
 from carelake.sources.bundles import bundle_filename
 
 # Executors receive this module's code with the task, so it needs no installation there.
@@ -38,6 +39,16 @@ RAW_ENTRIES = T.StructType([
 ])
 
 
+def _ok_entries(raw: DataFrame) -> DataFrame:
+    """Bundle rows whose shape is OK, with their entries as JSON text in ``fr``."""
+    # A generator's output is a plan boundary: the optimizer cannot copy the parse into each expression that reads it.
+    fr = strict_json(F.col("bundle"), RAW_ENTRIES).getField("fhirResource")
+    parsed = raw.select("message_id", "file_name", "written_at", "bundle", F.inline(F.array(F.struct(fr.alias("fr")))))
+    return parsed.where(F.col("fr").isNotNull() & F.col("fr.entry").isNotNull() & F.forall(
+        F.col("fr.entry"),
+        lambda e: e.isNotNull() & F.coalesce(F.ltrim(e.getField("resource")).startswith("{"), F.lit(False))))
+
+
 def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     """Distinct bundle rows whose shape is OK, with their entries as JSON text.
 
@@ -45,22 +56,20 @@ def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     (message_id, filename) only the latest OK write is kept, ties broken by
     the same row hash the clinical reports use, so both pick the same write.
     ``max_by`` keeps one candidate per key in each map task, so a file name
-    reused by many writes costs one row per task before the exchange.
+    reused by many writes costs one row per task before the exchange.  Files
+    written once, which are most, go through neither step.
     """
-    distinct = raw.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])
-    fr = strict_json(F.col("bundle"), RAW_ENTRIES).getField("fhirResource")
-    parsed = distinct.select("message_id", bundle_filename(F.col("file_name")).alias("filename"),
-                             "written_at", "bundle", fr.alias("fr"),
-                             F.xxhash64("message_id", "file_name", "written_at", "bundle").alias("bundle_hash"))
-    shape_ok = F.col("fr").isNotNull() & F.col("fr.entry").isNotNull() & F.forall(
-        F.col("fr.entry"),
-        lambda e: e.isNotNull() & F.coalesce(F.ltrim(e.getField("resource")).startswith("{"), F.lit(False)))
-    ok = parsed.where(shape_ok)
+    filename = bundle_filename(F.col("file_name"))
+    once, rewritten = split_by_repeats(raw.select("message_id", "file_name", "written_at", "bundle"), "message_id", filename)
+    columns = ["message_id", filename.alias("filename"), "written_at", "bundle", "fr"]
     if not latest_only:
-        return ok.drop("bundle_hash")
-    best = ok.groupBy("message_id", "filename").agg(
-        F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle_hash")).alias("_w"))
-    return best.select("message_id", "filename", "_w.written_at", "_w.bundle", "_w.fr")
+        rewritten = _ok_entries(rewritten.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])).select(*columns)
+    else:
+        row_hash = F.xxhash64("message_id", "file_name", "written_at", "bundle")
+        best = _ok_entries(rewritten).select(*columns, row_hash.alias("bundle_hash")).groupBy("message_id", "filename").agg(
+            F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle_hash")).alias("_w"))
+        rewritten = best.select("message_id", "filename", "_w.written_at", "_w.bundle", "_w.fr")
+    return _ok_entries(once).select(*columns).unionByName(rewritten)
 
 
 def transaction_bundle(raw: DataFrame, latest_only: bool = False) -> DataFrame:
@@ -172,4 +181,5 @@ def attempt(payloads: DataFrame, transport: Transport, senders: int, rate_per_se
                 out.append((row.message_id, row.filename, row.digest, attempts, status, outcome))
             yield pd.DataFrame(out, columns=names)
 
-    return payloads.repartition(senders).mapInPandas(send, RECEIPT)
+    # By key, as dealing rows out evenly would sort whole payloads first.
+    return payloads.repartition(senders, "message_id", "filename", "digest").mapInPandas(send, RECEIPT)

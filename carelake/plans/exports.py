@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from carelake.functions.text import strict_json
 from carelake.operators import fhir
 from carelake.operators.delivery import RAW_ENTRIES
-from carelake.sources.bundles import parse_bundles
+from carelake.operators.repeats import split_by_repeats
+from carelake.session import stored, work_folder
+from carelake.sources.bundles import bundle_filename, parse_bundles
 
 
 def resource_export(raw: DataFrame) -> DataFrame:
@@ -18,24 +20,28 @@ def resource_export(raw: DataFrame) -> DataFrame:
     write is current.  An entry without an id is a resource of its own.  Of a
     bundle file written again, only the latest accepted write counts.
     """
-    accepted = fhir.accepted_bundles(parse_bundles(raw, keep_text=True))
-    latest = accepted.groupBy("message_id", "filename").agg(F.max(F.struct("written_at", "bundle")).alias("w")).select("message_id", "filename", "w.*")
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        return fhir.accepted_bundles(parse_bundles(rows, keep_text=True)).select("message_id", "filename", "written_at", "bundle")
+
+    once, rewritten = split_by_repeats(raw, "message_id", bundle_filename(F.col("file_name")))
+    last = accepted(rewritten).groupBy("message_id", "filename").agg(F.max(F.struct("written_at", "bundle")).alias("w")).select("message_id", "filename", "w.*")
     entry = strict_json(F.col("bundle"), RAW_ENTRIES)["fhirResource"]["entry"]
-    entries = latest.select("message_id", "filename", "written_at", F.posexplode(entry).alias("position", "e"))
+    entries = accepted(once).unionByName(last).select("message_id", "filename", "written_at", F.posexplode(entry).alias("position", "e"))
     text = F.col("e.resource")
     resource_id = F.nullif(F.get_json_object(text, "$.id"), F.lit(""))
-    versions = entries.select("message_id", "filename", "written_at", "position", text.alias("resource"),
-                              F.get_json_object(text, "$.resourceType").alias("resource_type"), resource_id.alias("id"))
-    place = F.struct("written_at", "message_id", "filename", "position")
-    own = F.when(F.col("id").isNull(), F.struct("message_id", "filename", "position"))
-    newest = F.max_by("version", "version.place").alias("version")
+    # Stored, so that the current versions are chosen without their texts.
+    versions = stored(entries.select(F.get_json_object(text, "$.resourceType").alias("resource_type"), resource_id.alias("id"), text.alias("resource"),
+                                     "message_id", "filename", "position", "written_at"), work_folder(raw.sparkSession, "resource_versions"))
     # First per message, which counts the messages and leaves little of a resource that very many messages hold.
-    per_message = versions.select("resource_type", "id", own.alias("own"), "message_id", F.struct(place.alias("place"), "resource").alias("version")).groupBy(
-        "resource_type", "id", "own", "message_id").agg(newest)
-    current = per_message.groupBy("resource_type", "id", "own").agg(newest, F.count("*").alias("n_documents"))
-    at = F.col("version.place")
-    return current.select("resource_type", "id", F.col("version.resource").alias("resource"), at["message_id"].alias("message_id"), at["filename"].alias("filename"),
-                          at["position"].alias("position"), at["written_at"].alias("written_at"), "n_documents")
+    place = F.struct("written_at", "message_id", "filename", "position")
+    newest = F.max("place").alias("place")
+    current = versions.where("id is not null").select("resource_type", "id", "message_id", place.alias("place")).groupBy(
+        "resource_type", "id", "message_id").agg(newest).groupBy("resource_type", "id").agg(newest, F.count("*").alias("n_documents"))
+    at = current.select(*(F.col(f"place.{c}").alias(f"at_{c}") for c in ("message_id", "filename", "position")), "n_documents")
+    same_place = F.col("message_id").eqNullSafe(F.col("at_message_id")) & F.col("filename").eqNullSafe(F.col("at_filename")) & (F.col("position") == F.col("at_position"))
+    named = versions.where("id is not null").join(at, same_place).select(*versions.columns, "n_documents")
+    return named.unionByName(versions.where("id is null").withColumn("n_documents", F.lit(1).cast("long")))
 
 
 def write_by_type(resources: DataFrame, path: str) -> None:

@@ -73,8 +73,13 @@ def write_files(rows: DataFrame, schemas: DataFrame, path: str) -> None:
     names = F.col("columns.name")
     cells = F.when(F.col("row_no") <= 1, names).otherwise(F.transform(names, lambda n: F.element_at("values", n)))
     lines = rows.join(schemas.select("table_name", "columns"), "table_name").select(*parts, "row_no", _csv_line(cells).alias("value"))
-    ordered = lines.repartition(*parts).sortWithinPartitions(*parts, "row_no")
-    (ordered.select(*parts, "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).text(path))
+    # Making a file takes far longer than filling it.  A fixed number of tasks keeps Spark from merging many small files into one task.
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = lines.repartition(tasks, *parts).sortWithinPartitions(*parts, "row_no")
+    # Tasks file their own output in the staging folder, which the whole write leaves at its end.
+    (ordered.select(*parts, "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(*parts).text(path))
 
 
 def _quoted(name: str) -> str:

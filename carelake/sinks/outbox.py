@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.delivery import RECEIPT, Transport, attempt
+from carelake.operators.repeats import split_by_repeats
 from carelake.streaming import changelog
 
 KEY = ["message_id", "filename", "digest"]
@@ -55,7 +56,8 @@ class Outbox:
         stored = f"{self.folder}/payloads"
         if not changelog.exists(self.spark, stored):
             return self.spark.createDataFrame([], "message_id string, filename string, digest bigint, payload string, attempts int")
-        rows = self.spark.read.parquet(stored).drop("batch_id").dropDuplicates(KEY)
+        once, again = split_by_repeats(self.spark.read.parquet(stored).drop("batch_id"), *KEY)
+        rows = once.unionByName(again.dropDuplicates(KEY))
         seen = self.receipts().select(*KEY, "attempts", "outcome")
         return rows.join(seen, KEY, "left").where("outcome is null or outcome = 'THROTTLED'").select(
             *KEY, "payload", F.coalesce("attempts", F.lit(0)).alias("attempts"))
