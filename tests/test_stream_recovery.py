@@ -53,3 +53,13 @@ def test_restarted_stream_resumes_from_its_checkpoint(spark, tmp_path):
     got = _rows(ledger.status_ledger_stream(spark, stream, folder))
     assert got == _expected(spark, FIRST, SECOND, THIRD)
     assert os.path.isdir(os.path.join(folder, "_checkpoint"))
+    # The state lies in tables whose partitions follow its size, not in a fixed number of stores.
+    assert not os.path.exists(os.path.join(folder, "_checkpoint", "state"))
+
+
+def test_event_repeated_in_a_later_batch_counts_once(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    merge = ledger.LedgerMerge(spark, path)
+    for batch_id, events in enumerate([FIRST, SECOND, THIRD, THIRD]):
+        merge(spark.createDataFrame(events, SCHEMA), batch_id)
+    assert _rows(changelog.latest(spark, path, ["message_id"])) == _expected(spark, FIRST, SECOND, THIRD)
