@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.session import work_folder
 from carelake.sources.tables import read_table, table_path
-from carelake.streaming import arrivals, changelog, retry
+from carelake.streaming import arrivals, retry
 from carelake.streaming import capacity as capacity_stream
 from carelake.streaming import clinical as clinical_stream
 from carelake.streaming import ledger
@@ -40,13 +40,7 @@ def table_stream(spark: SparkSession, root: str, name: str, batch_bytes: int = B
 
 def document_arrivals_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     folder = folder or work_folder(spark, "arrivals")
-    path = os.path.join(folder, "counts")
-    counts = arrivals.arrivals_by_hour(table_stream(spark, root, "landed_documents"))
-    (counts.writeStream.outputMode("update")
-     .foreachBatch(lambda df, batch_id: changelog.write_batch(df, path, batch_id))
-     .option("checkpointLocation", os.path.join(folder, "_checkpoint"))
-     .trigger(availableNow=True).start().awaitTermination())
-    return changelog.latest(spark, path, ["channel", "hour"]).select("channel", "hour", "n_files", "n_bytes")
+    return arrivals.document_arrivals_stream(spark, table_stream(spark, root, "landed_documents"), folder)
 
 
 def status_ledger_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -35,9 +35,9 @@ def exists(spark: SparkSession, path: str, before: int | None = None) -> bool:
     return any(before is None or i < before for i in _numbers(spark, path, "batch_id="))
 
 
-def next_batch(spark: SparkSession, path: str) -> int:
-    """The number after the last written batch."""
-    return max(_numbers(spark, path, "batch_id="), default=-1) + 1
+def next_batch(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The number after the last written batch (of batches before ``before``, if given)."""
+    return max((i for i in _numbers(spark, path, "batch_id=") if before is None or i < before), default=-1) + 1
 
 
 def read_all(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from carelake.operators import state
-from carelake.streaming import changelog, ledger
+from carelake.streaming import arrivals, changelog, ledger
 
 SCHEMA = "message_id string, seq bigint, lambda_id string, status string, error string, creation_date bigint"
 
@@ -63,3 +64,21 @@ def test_event_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     for batch_id, events in enumerate([FIRST, SECOND, THIRD, THIRD]):
         merge(spark.createDataFrame(events, SCHEMA), batch_id)
     assert _rows(changelog.latest(spark, path, ["message_id"])) == _expected(spark, FIRST, SECOND, THIRD)
+
+
+def test_arrivals_count_each_row_once_over_batches_and_restarts(spark, tmp_path):
+    schema = "message_id string, request_id string, channel string, bucket string, key string, arrived_at timestamp, content binary"
+    hours = [datetime(2021, 6, 1, hour, 5) for hour in (7, 8)]
+    # Made-up landed rows for the test; the second file repeats one of the first and brings a late one.
+    first = [("m1", None, "sftp", "b", "a.xml", hours[0], b"abc"), ("m2", "r2", "sftp", "b", "b.xml", hours[1], b"de")]
+    second = [first[0], ("m3", None, "sftp", "b", "a.xml", hours[0], b"abcd")]
+    inbox, folder = tmp_path / "landed", str(tmp_path / "job")
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(inbox / name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(inbox))
+        totals = arrivals.document_arrivals_stream(spark, stream, folder).collect()
+    step = arrivals.ArrivalCounts(spark, folder)
+    step(spark.createDataFrame(second, schema), 1)
+    for got in (totals, step.totals().collect()):
+        assert sorted((r.n_files, r.n_bytes) for r in got) == [(1, 2), (2, 7)]
+    assert not os.path.exists(os.path.join(folder, "_checkpoint", "state"))
