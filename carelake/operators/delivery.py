@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from carelake.functions.text import strict_json
 from carelake.functions.time import epoch_seconds_date
 from carelake.operators.repeats import split_by_repeats
+from carelake.session import stored, work_folder
 from carelake.sources.bundles import bundle_filename
 
 # Executors receive this module's code with the task, so it needs no installation there.
@@ -55,9 +56,9 @@ def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
     With ``latest_only``, a replayed write replaces the earlier one: per
     (message_id, filename) only the latest OK write is kept, ties broken by
     the same row hash the clinical reports use, so both pick the same write.
-    ``max_by`` keeps one candidate per key in each map task, so a file name
-    reused by many writes costs one row per task before the exchange.  Files
-    written once, which are most, go through neither step.
+    The writes are stored with a number each and chosen by number, so no task
+    sorts bundle texts.  Files written once, which are most, go through neither
+    step.
     """
     filename = bundle_filename(F.col("file_name"))
     once, rewritten = split_by_repeats(raw.select("message_id", "file_name", "written_at", "bundle"), "message_id", filename)
@@ -66,9 +67,11 @@ def _raw_entries(raw: DataFrame, latest_only: bool = False) -> DataFrame:
         rewritten = _ok_entries(rewritten.dropDuplicates(["message_id", "file_name", "written_at", "bundle"])).select(*columns)
     else:
         row_hash = F.xxhash64("message_id", "file_name", "written_at", "bundle")
-        best = _ok_entries(rewritten).select(*columns, row_hash.alias("bundle_hash")).groupBy("message_id", "filename").agg(
-            F.max_by(F.struct("written_at", "bundle", "fr"), F.struct("written_at", "bundle_hash")).alias("_w"))
-        rewritten = best.select("message_id", "filename", "_w.written_at", "_w.bundle", "_w.fr")
+        writes = stored(_ok_entries(rewritten).select("message_id", "file_name", "written_at", "bundle", row_hash.alias("bundle_hash"),
+                                                      F.monotonically_increasing_id().alias("write")), work_folder(raw.sparkSession, "bundle_writes"))
+        best = writes.groupBy("message_id", filename).agg(F.max_by("write", F.struct("written_at", "bundle_hash")).alias("write")).select("write")
+        # A table of the chosen numbers is built, and the texts pass by it unsorted.
+        rewritten = _ok_entries(writes.join(best.hint("shuffle_hash"), "write", "left_semi")).select(*columns)
     return _ok_entries(once).select(*columns).unionByName(rewritten)
 
 

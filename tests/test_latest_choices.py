@@ -184,3 +184,19 @@ def test_gaps_and_capacity_changes_match_brute_force(spark):
                    for r in capacity.icu_capacity_changes(records).collect()}
         assert gaps == want_gaps, seed
         assert changes == want_changes, seed
+
+
+def _aggregations(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Aggregate(" in line]
+
+
+def test_latest_write_is_chosen_without_sorting_bundle_texts(spark):
+    # Made-up bundles for the test: a file written twice and one written once.
+    text = '{"fhirResource": {"entry": [{"resource": {"resourceType": "%s"}}]}}'
+    rows = [("m1", "a.json", dt.datetime(2021, 6, 1, hour), text % kind) for hour, kind in ((7, "Patient"), (9, "Encounter"), (8, "Condition"))]
+    raw = spark.createDataFrame([*rows, rows[1], ("m2", "a.json", dt.datetime(2021, 6, 1), text % "Patient")],
+                                "message_id string, file_name string, written_at timestamp, bundle string")
+    split = delivery.resource_split(raw)
+    assert sorted((r.message_id, r.resource_type) for r in split.collect()) == [("m1", "Encounter"), ("m2", "Patient")]
+    assert not [line for line in _aggregations(split) if "bundle#" in line]
