@@ -4,17 +4,31 @@ A schema registry keeps the columns of every table in the order in which they
 were first met, one stored version per change.  Files are written with the
 columns of their table in that order, so what a file lacks stays empty and all
 files of a table read alike.  Sheets that share a table name share the table.
+
+The files of a day lie side by side in its partition, so folders and partitions
+grow with the calendar and not with the number of files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+import re
+import sys
+import uuid
+from collections.abc import Iterator
+
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.streaming import changelog
 
+# Executors receive this module's code with the task, so it needs no installation there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Folders below a table's own: its partitions.
-PARTITIONS = {"sheet": "string", "year": "int", "month": "int", "day": "int", "file": "string"}
+PARTITIONS = {"sheet": "string", "year": "int", "month": "int", "day": "int"}
 VERSION = "table_name string, version int, since date, columns array<struct<name:string,type:string>>"
 
 
@@ -63,23 +77,49 @@ def _csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.when(c.rlike(r'[",\r\n]'), quoted(c)).otherwise(F.coalesce(c, F.lit("")))), ",")
 
 
+def _escaped(value: str) -> str:
+    """Text as part of a path; Spark reads ``%XX`` in partition folders back as the character."""
+    return re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{}\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value)
+
+
+def partition_folder(column: str, value: str | int | None) -> str:
+    """The folder of a partition value, named as Spark names it."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value in (None, '') else _escaped(str(value))}"
+
+
+def _write_sorted(rows: Iterator[Row], path: str, parts: list[str]) -> None:
+    """Write each run of rows with equal ``parts`` and ``file`` as one file; readers see it when it is whole."""
+    store, root = fs.FileSystem.from_uri(path)
+    made = set()
+    for (*values, file), lines in itertools.groupby(rows, key=lambda r: r[:len(parts) + 1]):
+        folder = "/".join([root, *map(partition_folder, parts, values)])
+        if folder not in made:
+            store.create_dir(folder)
+            made.add(folder)
+        # Spark's readers pass over names that begin with a dot.
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        with store.open_output_stream(unfinished) as out:
+            for line in lines:
+                out.write(f"{line.value}\n".encode("utf-8"))
+        store.move(unfinished, f"{folder}/file-{_escaped(file)}.csv")
+
+
 def write_files(rows: DataFrame, schemas: DataFrame, path: str) -> None:
-    """One headed CSV per sheet and file under feed/table_name/sheet/year/month/day/file.
+    """One headed CSV per sheet and file under feed/table_name/sheet/year/month/day.
 
-    ``rows`` has these columns, ``row_no`` (the least in a file is its header)
-    and ``values``, a map from column name to text.
+    ``rows`` has these columns, ``file``, ``row_no`` (the least in a file is
+    its header) and ``values``, a map from column name to text.  A file written
+    again replaces itself.
     """
     parts = ["feed", "table_name", *PARTITIONS]
     names = F.col("columns.name")
     cells = F.when(F.col("row_no") <= 1, names).otherwise(F.transform(names, lambda n: F.element_at("values", n)))
-    lines = rows.join(schemas.select("table_name", "columns"), "table_name").select(*parts, "row_no", _csv_line(cells).alias("value"))
+    lines = rows.join(schemas.select("table_name", "columns"), "table_name").select(*parts, "file", "row_no", _csv_line(cells).alias("value"))
     # Making a file takes far longer than filling it.  A fixed number of tasks keeps Spark from merging many small files into one task.
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = lines.repartition(tasks, *parts).sortWithinPartitions(*parts, "row_no")
-    # Tasks file their own output in the staging folder, which the whole write leaves at its end.
-    (ordered.select(*parts, "value").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(*parts).text(path))
+    ordered = lines.repartition(tasks, *parts, "file").sortWithinPartitions(*parts, "file", "row_no")
+    ordered.select(*parts, "file", "value").foreachPartition(lambda found: _write_sorted(found, path, parts))
 
 
 def _quoted(name: str) -> str:
@@ -124,12 +164,6 @@ def register_table(spark: SparkSession, table_name: str, columns: list, path: st
     spark.catalog.refreshTable(name)
 
 
-def partition_folder(spark: SparkSession, column: str, value: str) -> str:
-    """The folder name that Spark's writers give a partition value."""
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    return f"{column}={escape(value)}"
-
-
 def publish(spark: SparkSession, rows: DataFrame, discovered: DataFrame, folder: str) -> None:
     """Write ``rows`` as table files under ``folder`` and register their tables with all columns ever seen.
 
@@ -138,5 +172,5 @@ def publish(spark: SparkSession, rows: DataFrame, discovered: DataFrame, folder:
     schemas = SchemaRegistry(spark, f"{folder}/schemas").merge(discovered)
     write_files(rows, schemas, f"{folder}/files")
     for t in rows.select("feed", "table_name").distinct().join(schemas, "table_name").collect():
-        place = "/".join(partition_folder(spark, c, t[c]) for c in ("feed", "table_name"))
+        place = "/".join(partition_folder(c, t[c]) for c in ("feed", "table_name"))
         register_table(spark, t.table_name, t["columns"], f"{folder}/files/{place}")

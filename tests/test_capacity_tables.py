@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import pytest
+from pyspark.sql import functions as F
 from test_capacity import make_xlsx
 
 from carelake.operators import capacity
@@ -47,6 +48,20 @@ def test_columns_bind_by_name_and_versions_are_kept(spark, tmp_path):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_files_of_a_day_share_its_partition(spark, tmp_path):
+    """Two workbooks of one day give two headed files in one folder; a sheet's name may hold any character."""
+    day = [(1, {"Region 1: a/b=50%": [["hospital"], [name]]}) for name in ("A", "B")]
+    books = _book(spark, day).withColumn("key", F.concat(F.substring_index("key", ".", 1), F.md5("content"), F.lit(".xlsx")))
+    for _ in range(2):
+        _publish(spark, str(tmp_path), books)
+    files = sorted(tmp_path.glob("files/feed=*/table_name=*/sheet=*/year=2021/month=6/day=1/*"))
+    assert sorted(f.read_text() for f in files) == ["hospital\nA\n", "hospital\nB\n"]
+    table = catalog.catalog_name("daily_have_bed_region_1:_a/b=50%")
+    assert sorted((r.hospital, r.sheet) for r in spark.table(table).collect()) == [("A", "Region 1: a/b=50%"), ("B", "Region 1: a/b=50%")]
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_rows_are_read_while_the_sheet_is_unzipped():
     content = make_xlsx({"Big": [[str(i), "cell"] for i in range(60_000)]})
     (_, _, rows), = wb.read_workbook(content)
