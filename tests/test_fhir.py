@@ -9,6 +9,7 @@ import json
 import pytest
 
 from carelake.operators import fhir
+from carelake.plans import clinical_reports
 from carelake.sources.bundles import bundle_scan, parse_bundles
 
 RACE = "http://hl7.org/fhir/us/core/StructureDefinition/us-core-race"
@@ -140,3 +141,18 @@ def test_flattening_plan_has_no_python_and_one_exchange(spark):
     plan = fhir.conditions(parsed)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange") <= 1
+
+
+def test_approximate_patients_are_counted_from_ids_alone(spark):
+    """Repeats and rewrites count once, an empty id is no patient, and no patient details are carried along."""
+    def bundle(*patients):
+        entries = [e for e in GOLDEN["fhirResource"]["entry"] if e["resource"]["resourceType"] not in ("Patient", "Encounter")]
+        return json.dumps({"fhirResource": {"type": "batch", "entry": entries + [{"resource": {"resourceType": "Patient", "id": p}} for p in patients]}})
+
+    at = dt.datetime(2021, 5, 3, tzinfo=dt.timezone.utc)
+    rows = [("m1", "a.json", at, bundle("p1", "p2"))] * 2 + [
+        ("m1", "b.json", at, bundle("p2")), ("m2", "a.json", at, bundle("p3")), ("m3", "a.json", at, bundle(""))]
+    raw = spark.createDataFrame(rows, "message_id string, file_name string, written_at timestamp, bundle string")
+    counted = clinical_reports.distinct_patients_approx(raw)
+    assert [(r.n_documents, r.approx_patients) for r in counted.collect()] == [(3, 3)]
+    assert "raceVal" not in counted._jdf.queryExecution().executedPlan().toString()
