@@ -2,7 +2,9 @@
 
 Alternating large-star and small-star steps (joins and aggregations over the
 links) move every link towards the smallest node of its component, until each
-node links straight to it.  The links stay in Spark throughout.
+node links straight to it.  The links stay in Spark throughout, and the joins
+are merge joins: a stored table of links is far smaller than its rows, and each
+one that Spark took as small enough to broadcast would pass through the driver.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         both = now.union(now.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         large = (
-            both.join(least, "node")
+            both.join(least.hint("merge"), "node")
             .where(F.col("root") > F.col("node"))
             .select(F.col("root").alias("node"), F.least("node", "least").alias("root"))
             .distinct()
@@ -44,7 +46,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         large = scratch.store(large)
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = (
-            large.join(least, "node")
+            large.join(least.hint("merge"), "node")
             .where(F.col("root") != F.col("least"))
             .select(F.col("root").alias("node"), F.col("least").alias("root"))
             .union(least)

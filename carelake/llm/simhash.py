@@ -144,13 +144,14 @@ def simhash_groups(
     prints = scratch.store(fingerprints(documents, shingle, id_column, text_column))
     distinct = scratch.store(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
     pairs = near_pairs(distinct, max_bits)
+    # Merge joins throughout: all these tables grow with the documents, and a broadcast one would pass through the driver.
     links = (
-        pairs.join(distinct.select(F.col("bits").alias("a"), F.col("first_id").alias("a_id")), "a")
-        .join(distinct.select(F.col("bits").alias("b"), F.col("first_id").alias("b_id")), "b")
+        pairs.join(distinct.select(F.col("bits").alias("a"), F.col("first_id").alias("a_id")).hint("merge"), "a")
+        .join(distinct.select(F.col("bits").alias("b"), F.col("first_id").alias("b_id")).hint("merge"), "b")
         .select("a_id", "b_id")
     )
     roots = connected_components(links, scratch)
-    named = distinct.join(roots, distinct.first_id == roots.node, "left").select("bits", F.coalesce("root", "first_id").alias("component_id"))
-    return prints.join(named, "bits").select(
+    named = distinct.join(roots.hint("merge"), distinct.first_id == roots.node, "left").select("bits", F.coalesce("root", "first_id").alias("component_id"))
+    return prints.join(named.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

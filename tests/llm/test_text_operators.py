@@ -75,6 +75,11 @@ def test_quality_rejects_texts_unlike_their_language(spark):
     assert not kept.pop(99) and all(kept.values())
 
 
+def test_simhash_groups_broadcast_no_table(documents):
+    """Every table of the groups grows with the documents, so none may pass through the driver."""
+    assert "Broadcast" not in simhash.simhash_groups(documents)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_groups_match_all_pairs(documents, texts):
     rows = {r.doc_id: r for r in simhash.simhash_groups(documents).collect()}
     prints = {}
