@@ -16,10 +16,25 @@ def _date_parts(run_date: str) -> list[Column]:
     return [F.year(d).alias("year"), F.month(d).alias("month"), F.dayofmonth(d).alias("day")]
 
 
+# Files that a task fills at the same time, and the bytes of rows that each gathers before it writes them out.
+OPEN_FILES = 32
+GATHERED_BYTES = 16 << 20
+
+
 def write_partitioned(df: DataFrame, path: str, partitions: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partitions).format(fmt).save(path))
+    """Write ``df`` under ``path``, replacing only the partitions it contains.
+
+    A task keeps a file open for each partition it meets.  With one at a time,
+    it would have to sort its rows by partition first, whole documents included.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, OPEN_FILES)
+    try:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("parquet.block.size", GATHERED_BYTES)
+           .partitionBy(*partitions).format(fmt).save(path))
+    finally:
+        conf.set(setting, before)
 
 
 def document_archive_rows(landed: DataFrame, run_date: str) -> DataFrame:
