@@ -13,6 +13,26 @@ from carelake.session import stored, work_folder
 from carelake.sources.bundles import bundle_filename, parse_bundles
 
 
+def latest_writes(bundles: DataFrame) -> DataFrame:
+    """The latest write of each bundle file (message_id, filename, written_at, bundle); of equal times, the greatest text.
+
+    The writes are stored with a number each and chosen by time and number.
+    Texts are compared only where different ones have the latest time.
+    """
+    file = ["message_id", "filename"]
+    writes = stored(bundles.select(*file, "written_at", "bundle", F.xxhash64("bundle").alias("text_hash"), F.monotonically_increasing_id().alias("write")),
+                    work_folder(bundles.sparkSession, "accepted_writes"))
+    at_once = writes.groupBy(*file, "written_at").agg(
+        F.min("write").alias("write"), (F.min("text_hash") != F.max("text_hash")).alias("differ"))
+    last = at_once.groupBy(*file).agg(F.max_by(F.struct("written_at", "write", "differ"), F.struct("written_at")).alias("l")).select(*file, "l.*")
+    # Tables of the choices are built, and the texts pass by them unsorted.
+    single = writes.join(last.where("not differ").select("write").hint("shuffle_hash"), "write", "left_semi")
+    tied = last.where("differ").select(*(F.col(c).alias(f"last_{c}") for c in (*file, "written_at"))).hint("shuffle_hash")
+    equal = [F.col(c).eqNullSafe(F.col(f"last_{c}")) for c in (*file, "written_at")]
+    greatest = writes.join(tied, equal, "left_semi").groupBy(*file, "written_at").agg(F.max("bundle").alias("bundle"))
+    return single.select(*file, "written_at", "bundle").unionByName(greatest)
+
+
 def resource_export(raw: DataFrame) -> DataFrame:
     """The current version of every resource in the accepted bundles, as its own JSON text.
 
@@ -25,7 +45,7 @@ def resource_export(raw: DataFrame) -> DataFrame:
         return fhir.accepted_bundles(parse_bundles(rows, keep_text=True)).select("message_id", "filename", "written_at", "bundle")
 
     once, rewritten = split_by_repeats(raw, "message_id", bundle_filename(F.col("file_name")))
-    last = accepted(rewritten).groupBy("message_id", "filename").agg(F.max(F.struct("written_at", "bundle")).alias("w")).select("message_id", "filename", "w.*")
+    last = latest_writes(accepted(rewritten))
     entry = strict_json(F.col("bundle"), RAW_ENTRIES)["fhirResource"]["entry"]
     entries = accepted(once).unionByName(last).select("message_id", "filename", "written_at", F.posexplode(entry).alias("position", "e"))
     text = F.col("e.resource")
@@ -40,7 +60,7 @@ def resource_export(raw: DataFrame) -> DataFrame:
         "resource_type", "id", "message_id").agg(newest).groupBy("resource_type", "id").agg(newest, F.count("*").alias("n_documents"))
     at = current.select(*(F.col(f"place.{c}").alias(f"at_{c}") for c in ("message_id", "filename", "position")), "n_documents")
     same_place = F.col("message_id").eqNullSafe(F.col("at_message_id")) & F.col("filename").eqNullSafe(F.col("at_filename")) & (F.col("position") == F.col("at_position"))
-    named = versions.where("id is not null").join(at, same_place).select(*versions.columns, "n_documents")
+    named = versions.where("id is not null").join(at.hint("shuffle_hash"), same_place).select(*versions.columns, "n_documents")
     return named.unionByName(versions.where("id is null").withColumn("n_documents", F.lit(1).cast("long")))
 
 

@@ -98,6 +98,15 @@ def test_export_keeps_the_current_version_of_each_resource(spark, tmp_path):
     assert sorted(r.resource_type for r in lines) == ["Condition", "Condition", "Patient", "Patient"] and all(json.loads(r.value)["resourceType"] == r.resource_type for r in lines)
 
 
+def test_latest_writes_take_the_greatest_text_of_equal_times(spark):
+    at = [dt.datetime(2021, 5, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    rows = [("m1", "a", at[0], "z"), ("m1", "a", at[1], "b"), ("m1", "a", at[1], "c"), ("m2", "a", at[1], "b"), ("m2", "a", at[1], "b"),
+            ("m2", "b", at[0], "x"), (None, "a", at[0], "p"), (None, "a", at[0], "q"), ("m3", "a", None, "n")]
+    last = exports.latest_writes(spark.createDataFrame(rows, "message_id string, filename string, written_at timestamp, bundle string"))
+    assert sorted((str(r.message_id), r.filename, r.bundle) for r in last.collect()) == [
+        ("None", "a", "q"), ("m1", "a", "c"), ("m2", "a", "b"), ("m2", "b", "x"), ("m3", "a", "n")]
+
+
 def _stays(rng, patients):
     """Patients with odd numbers return soon after most stays."""
     rows = []
