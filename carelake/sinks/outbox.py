@@ -59,7 +59,8 @@ class Outbox:
         once, again = split_by_repeats(self.spark.read.parquet(stored).drop("batch_id"), *KEY)
         rows = once.unionByName(again.dropDuplicates(KEY))
         seen = self.receipts().select(*KEY, "attempts", "outcome")
-        return rows.join(seen, KEY, "left").where("outcome is null or outcome = 'THROTTLED'").select(
+        # A table of the receipts is built, and the payloads pass by it unsorted.
+        return rows.join(seen.hint("shuffle_hash"), KEY, "left").where("outcome is null or outcome = 'THROTTLED'").select(
             *KEY, "payload", F.coalesce("attempts", F.lit(0)).alias("attempts"))
 
     def deliver(self) -> None:
@@ -69,7 +70,7 @@ class Outbox:
         while True:
             changelog.compact(self.spark, waves, KEY, number)
             wave = self.pending()
-            if wave.isEmpty():
+            if wave.select(*KEY).isEmpty():
                 return
             if self.rate:
                 wave = wave.limit(max(1, int(self.rate * WAVE_SECONDS)))
