@@ -164,13 +164,71 @@ def test_base_score_counts_words(documents, texts):
         assert rows[i].score < 0
 
 
-def test_context_tree_shares_sum_to_one():
-    deep = np.zeros((6, 256))
-    deep[:, 97:103] = np.random.default_rng(3).integers(0, 90, (6, 6))
-    # The root has seen more than its branches, as where rare contexts are no nodes.
-    counts = np.concatenate([deep.sum(0, keepdims=True) + deep[:1], deep])
-    tree = context_tree.build_tree(np.array([0] + [1] * 6), np.array([0, *range(97, 103)]), counts)
-    assert np.allclose((10.0**tree.log10).sum(axis=1), 1, atol=1e-4)
+def test_context_tree_shares_sum_to_one(spark):
+    # Random bytes after six contexts, and after one that was never seen.
+    counts = np.zeros((7, 256), int)
+    counts[:6, 97:103] = np.random.default_rng(3).integers(0, 90, (6, 6))
+    rows = [((97 + i) << 40 | k, int(n)) for i, row in enumerate(counts) for k, n in enumerate(row)]
+    tree = context_tree.learn_tree(spark.createDataFrame(rows, "run long, n long")).shares().toPandas()
+    assert np.allclose((10.0**tree["log10"]).groupby(tree["run"] // 256).sum(), 1, atol=1e-4)
+
+
+def _tree_score(train: list[bytes], asked: bytes) -> float:
+    """Log10 probability of a text by the definition of context-tree weighting over every context of the training texts."""
+    seen = Counter()
+    for text in train:
+        for i, byte in enumerate(text):
+            before = (b"\n" * 5 + text)[i : i + 5]
+            for depth in range(6):
+                for bit in range(8):
+                    seen[before[5 - depth :], bit, byte >> 8 - bit, byte >> 7 - bit & 1] += 1
+    deeper = {}
+    for context, bit, prefix, _ in seen:
+        if context:
+            deeper.setdefault((context[1:], bit, prefix), set()).add(context)
+    known = {}
+
+    def own(node):
+        a, b = seen[(*node, 0)], seen[(*node, 1)]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    def weight(node):
+        if node not in known:
+            below = sum(weight((c, *node[1:])) for c in deeper.get(node, ()))
+            known[node] = own(node) if len(node[0]) == 5 else np.logaddexp(own(node), below) - math.log(2)
+        return known[node]
+
+    total = 0.0
+    for i, byte in enumerate(asked):
+        before = (b"\n" * 5 + asked)[i : i + 5]
+        for bit in range(8):
+            chance, left = 0.0, 1.0
+            for depth in range(6):
+                node = (before[5 - depth :], bit, byte >> 8 - bit)
+                a, b = seen[(*node, 0)], seen[(*node, 1)]
+                if a + b == 0:
+                    break
+                last = (b + 0.5) / (a + b + 1)
+                stop = 1.0 if depth == 5 else math.exp(own(node) - math.log(2) - weight(node))
+                chance, left = chance + left * stop * last, left * (1 - stop)
+            chance += left * (last if seen[b"", bit, byte >> 8 - bit, 0] + seen[b"", bit, byte >> 8 - bit, 1] else 0.5)
+            total += math.log10(chance if byte >> 7 - bit & 1 else 1 - chance)
+    return total
+
+
+def test_rare_contexts_count_in_the_score(spark):
+    # Made-up words: "quixo" stands once in 10,000 bytes.
+    train = [_prose(i, 250).replace("é", "f") for i in range(10)] + ["quixo"]
+    rows = [(i, t) for i, t in enumerate(train)] + [(100, "quix")]
+    scored = {r.doc_id: r for r in context_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    read = [" ".join(t.split()).encode() + b" \n" for t in train]
+    counts = Counter(w for t in train for w in [*t.split(), None])
+    n, once, twice = sum(counts.values()), *(sum(c == k for c in counts.values()) for k in (1, 2))
+    discount = min(0.95, max(0.05, once / (once + 2 * twice)))
+    share = discount * len(counts) / n
+    word = share * 10 ** _tree_score(read, b"quix ")
+    end = (counts[None] - discount) / n + share * 10 ** (_tree_score(read, b"quix \n") - _tree_score(read, b"quix "))
+    assert scored[100].score == pytest.approx(math.log10(word) + math.log10(end), abs=1e-4)
 
 
 def test_longer_contexts_predict_better(spark):
