@@ -68,14 +68,20 @@ class WordTokenizer(dict):
         self.max_words = max_words
         described = json.loads(vocabulary)
         self.special = [t["content"] for t in described["added_tokens"]]
+        self.has_special = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)").search
         steps = (described.get("pre_tokenizer") or {}).get("pretokenizers", [])
         plain = {n["type"] for n in (described.get("normalizer") or {}).get("normalizers", [])} == {"NFC", "Replace", "Lowercase"}
         split = plain and [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"]
         self.pattern = regex.compile(steps[0]["pattern"]["Regex"]) if split else None
+        # A word of ASCII letters is one part, unless a special token could stand inside it.
+        self.letters = bool(split) and not any(s.isascii() and s.isalpha() for s in self.special)
 
     def __missing__(self, word: bytes) -> bytes:
+        if self.letters and word.isalpha():
+            found = self[word] = self._part(word.lower().decode("ascii"))
+            return found
         text = word.decode("utf-8", "replace")
-        if self.pattern and _LATIN.fullmatch(text) and not any(s in text for s in self.special):
+        if self.pattern and _LATIN.fullmatch(text) and not self.has_special(text):
             text = text.lower()
             found = b"".join(map(self._part, (text,) if text.isalpha() else self.pattern.findall(text)))
         else:

@@ -138,6 +138,17 @@ def test_packed_pieces_hold_every_id_once(documents, texts):
         assert sum(p.length for p in own) <= 256 and len(own) <= 4 and sum(p.loss_tokens for p in own) <= 200
 
 
+def test_word_tokenizer_gives_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    vocabulary = _vocabulary("word_bpe_49k.json")
+    words = packing.WordTokenizer(vocabulary)
+    special = words.special[0]
+    text = f"Plain WORDS, it's 12x Élan naïve a{special}b {special} 東京 plain"
+    ids = np.frombuffer(words.encode(text.encode()), "<u4")
+    assert ids.tolist() == Tokenizer.from_buffer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_dropout_pieces_decode_to_the_text(documents, texts):
     model = _vocabulary("piece_bpe_32k.model")
     one, again, other = (merge_dropout.encode_texts(documents, model, 0.3, seed) for seed in (1, 1, 2))
