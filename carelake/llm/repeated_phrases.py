@@ -82,10 +82,21 @@ def _stretches(found: Windows, window: int, wanted: np.ndarray) -> tuple[np.ndar
     return start, number, mix(a * np.uint64(3) + mix(b) + number.astype(np.uint64)), hashes
 
 
+def _letters(words: np.ndarray) -> str:
+    """One of 256 letters for each 32-bit word number.
+
+    The automaton tries the branches of a node one after another, so words
+    themselves as letters would cost a search through the vocabulary each.
+    Phrases that share their letters by chance are only looked up once more.
+    """
+    return words.astype(np.uint8).tobytes().decode("latin-1")
+
+
 def _automaton(phrases: list[bytes]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-    for phrase in phrases:
-        automaton.add_word(tuple(np.frombuffer(phrase, np.uint32).tolist()))
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    letters = _letters(np.frombuffer(b"".join(phrases), np.uint32))
+    for at in range(0, len(letters), PHRASE):
+        automaton.add_word(letters[at : at + PHRASE])
     automaton.make_automaton()
     return automaton
 
@@ -94,7 +105,7 @@ def _occurrences(automaton: ahocorasick.Automaton, hashes: np.ndarray) -> np.nda
     """First word of every occurrence of a phrase."""
     if not len(automaton) or not len(hashes):
         return np.zeros(0, np.int64)
-    ends = (end for end, _ in automaton.iter(tuple(hashes.astype(np.uint32).tolist())))
+    ends = (end for end, _ in automaton.iter(_letters(hashes)))
     return np.fromiter(ends, np.int64) - PHRASE + 1
 
 

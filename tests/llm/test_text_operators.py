@@ -121,6 +121,17 @@ def test_repeated_windows_are_removed(documents, texts):
     assert rows == expected
 
 
+def test_phrases_are_found_without_a_branch_for_each_word():
+    rng = np.random.default_rng(6)
+    hashes = rng.integers(0, 2**63, 40_000).astype(np.uint64)
+    at = np.arange(0, 39_000, 13)
+    phrases = [row.tobytes() for row in repeated_phrases._phrases(hashes, at)]
+    automaton = repeated_phrases._automaton(phrases)
+    assert set(at) <= set(repeated_phrases._occurrences(automaton, hashes).tolist())
+    first = {key[:1] for key in automaton.keys()}
+    assert len(first) <= 256 < len({phrase[:4] for phrase in phrases})
+
+
 def test_packed_pieces_hold_every_id_once(documents, texts):
     from tokenizers import Tokenizer
 
