@@ -99,6 +99,22 @@ def test_a_stop_at_any_step_changes_nothing(spark, tmp_path, monkeypatch, stop):
     assert sorted(r.person_id for r in people.collect()) == ["P1", "P5", "P5"]
 
 
+def test_a_batch_in_one_block_is_read_once_and_spread(spark, tmp_path):
+    calls, reads = tmp_path / "calls", tmp_path / "reads"
+    calls.mkdir()
+    reads.mkdir()
+
+    def note(batches):
+        (reads / uuid.uuid4().hex).touch()
+        yield from batches
+
+    rows = _landed(spark, FIRST).coalesce(1)
+    step = _ingest(spark, tmp_path, calls)
+    step(rows.mapInArrow(note, rows.schema), 0)
+    assert len(list(reads.iterdir())) == 1
+    assert len(list((tmp_path / "job" / "raw_archive").rglob("*.parquet"))) > 1
+
+
 def test_retry_takes_up_what_failed_again(spark, tmp_path):
     """'bad' fails in both runs; 'twin' follows it; 'fine' completes in the first run and is left alone after it."""
     landed = _landed(spark, [("bad", "a.hl7", 1, _hl7("P1")), ("twin", "b.hl7", 2, _hl7("P1")), ("fine", "c.hl7", 3, _hl7("P2")), ("zip", "x.zip", 4, b"x"),

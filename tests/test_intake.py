@@ -59,6 +59,9 @@ def test_strict_xml_helper():
     assert not is_well_formed_xml(b"<a/><b/>")
     assert not is_well_formed_xml(b"<a/><!-- after -->")
     assert not is_well_formed_xml(b"<a>")
+    assert not is_well_formed_xml(b"<a/>\n<?after it?>\n")
+    assert not is_well_formed_xml(b"<!-- only a comment -->")
+    assert is_well_formed_xml(b"<a--></a-->")
 
 
 def test_compressed_suffix(spark):
