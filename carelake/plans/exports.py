@@ -10,6 +10,7 @@ from carelake.operators import fhir
 from carelake.operators.delivery import RAW_ENTRIES
 from carelake.operators.repeats import split_by_repeats
 from carelake.session import stored, work_folder
+from carelake.sinks.writers import write_partitioned
 from carelake.sources.bundles import bundle_filename, parse_bundles
 
 
@@ -39,6 +40,7 @@ def resource_export(raw: DataFrame) -> DataFrame:
     Entries of one type and id are versions of one resource, and the latest
     write is current.  An entry without an id is a resource of its own.  Of a
     bundle file written again, only the latest accepted write counts.
+    The result is stored, so that it can be read more than once.
     """
 
     def accepted(rows: DataFrame) -> DataFrame:
@@ -50,18 +52,23 @@ def resource_export(raw: DataFrame) -> DataFrame:
     entries = accepted(once).unionByName(last).select("message_id", "filename", "written_at", F.posexplode(entry).alias("position", "e"))
     text = F.col("e.resource")
     resource_id = F.nullif(F.get_json_object(text, "$.id"), F.lit(""))
-    # Stored, so that the current versions are chosen without their texts.
-    versions = stored(entries.select(F.get_json_object(text, "$.resourceType").alias("resource_type"), resource_id.alias("id"), text.alias("resource"),
-                                     "message_id", "filename", "position", "written_at"), work_folder(raw.sparkSession, "resource_versions"))
+    found = entries.select(F.get_json_object(text, "$.resourceType").alias("resource_type"), resource_id.alias("id"), text.alias("resource"),
+                           "message_id", "filename", "position", "written_at").withColumn("named", F.col("id").isNotNull())
+    # Stored, so that the current versions are chosen without their texts.  Resources without an id
+    # lie apart: they are current as they are, and the choice does not read them.
+    folder = work_folder(raw.sparkSession, "resource_versions")
+    write_partitioned(found, folder, ["named"])
+    parts = raw.sparkSession.read.schema(found.schema).parquet(folder)
+    versions, unnamed = parts.where("named").drop("named"), parts.where("not named").drop("named")
     # First per message, which counts the messages and leaves little of a resource that very many messages hold.
     place = F.struct("written_at", "message_id", "filename", "position")
     newest = F.max("place").alias("place")
-    current = versions.where("id is not null").select("resource_type", "id", "message_id", place.alias("place")).groupBy(
+    current = versions.select("resource_type", "id", "message_id", place.alias("place")).groupBy(
         "resource_type", "id", "message_id").agg(newest).groupBy("resource_type", "id").agg(newest, F.count("*").alias("n_documents"))
     at = current.select(*(F.col(f"place.{c}").alias(f"at_{c}") for c in ("message_id", "filename", "position")), "n_documents")
     same_place = F.col("message_id").eqNullSafe(F.col("at_message_id")) & F.col("filename").eqNullSafe(F.col("at_filename")) & (F.col("position") == F.col("at_position"))
-    named = versions.where("id is not null").join(at.hint("shuffle_hash"), same_place).select(*versions.columns, "n_documents")
-    return named.unionByName(versions.where("id is null").withColumn("n_documents", F.lit(1).cast("long")))
+    named = versions.join(at.hint("shuffle_hash"), same_place).select(*versions.columns, "n_documents")
+    return stored(named, work_folder(raw.sparkSession, "named_resources")).unionByName(unnamed.withColumn("n_documents", F.lit(1).cast("long")))
 
 
 def write_by_type(resources: DataFrame, path: str) -> None:

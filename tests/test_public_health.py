@@ -98,6 +98,22 @@ def test_export_keeps_the_current_version_of_each_resource(spark, tmp_path):
     assert sorted(r.resource_type for r in lines) == ["Condition", "Condition", "Patient", "Patient"] and all(json.loads(r.value)["resourceType"] == r.resource_type for r in lines)
 
 
+def test_export_is_read_as_stored(spark):
+    """Each reader of the result scans two stored tables, those with and those without an id, and chooses nothing again."""
+    raw = _raw(spark, [("m1", 0, [_patient("a"), _condition("x")]), ("m2", 1, [_patient("a")])])
+    current = exports.resource_export(raw)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2 and "Join" not in plan and "Exchange" not in plan
+    assert {(r.resource_type, r.id, r.message_id, r.n_documents) for r in current.collect()} == {("Patient", "a", "m2", 2), ("Condition", None, "m1", 1)}
+
+
+@pytest.mark.parametrize("resources", [[], [_patient("a")], [{"resourceType": "Basic"}, {"resourceType": "Basic", "id": ""}, {"resourceType": "Basic", "id": None}]])
+def test_export_of_one_kind_or_nothing(spark, resources):
+    """Bundles without any entry, with ids only, and with absent, empty and null ids only."""
+    rows = exports.resource_export(_raw(spark, [("m1", 0, resources)])).collect()
+    assert sorted((r.position, r.id, r.n_documents) for r in rows) == [(i, r.get("id") or None, 1) for i, r in enumerate(resources)]
+
+
 def test_latest_writes_take_the_greatest_text_of_equal_times(spark):
     at = [dt.datetime(2021, 5, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
     rows = [("m1", "a", at[0], "z"), ("m1", "a", at[1], "b"), ("m1", "a", at[1], "c"), ("m2", "a", at[1], "b"), ("m2", "a", at[1], "b"),
