@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from carelake.operators.components import component_roots
 from carelake.plans import patient_reports as reports
@@ -78,6 +79,27 @@ def test_history_holds_each_fact_once(spark):
         ("p", "condition", "icd", "I10", None, "new", 2, WRITTEN, later), ("p", "observation", None, "O1", dt.datetime(2021, 3, 1), None, 1, later, later)}
 
 
+def test_history_counts_a_message_once_however_often_it_was_written(spark):
+    """Copies of a row, a message written three times, texts of one time, and codings without a code."""
+    sick = lambda text, **coding: {"resourceType": "Condition", "code": {"coding": [{"code": "I10", "system": "icd", "display": text, **coding}]}}
+    blank = {"resourceType": "Observation", "code": {"coding": [{}]}}
+    raw = _bundles(spark, [[_patient("p"), sick("a")], [_patient("p"), sick("c"), blank, blank], [_patient("p"), sick("b")], [_patient("p"), blank], [_patient("q"), sick("d")]])
+    times = F.when(F.col("message_id").isin("m1", "m2"), F.lit(WRITTEN)).otherwise(F.col("written_at"))
+    one = F.when(F.col("message_id") < "m3", "m").otherwise(F.col("message_id"))
+    rows = reports.patient_history(raw.union(raw).withColumn("written_at", times).withColumn("message_id", one)).collect()
+    after = [WRITTEN + dt.timedelta(minutes=i) for i in range(5)]
+    assert {tuple(r) for r in rows} == {
+        ("p", "condition", "icd", "I10", None, "c", 1, WRITTEN, WRITTEN), ("p", "observation", None, None, None, None, 2, WRITTEN, after[3]),
+        ("q", "condition", "icd", "I10", None, "d", 1, after[4], after[4])} and len(rows) == 3
+
+
+def test_history_sends_documents_not_single_facts(spark):
+    """Facts are listed where the copies of a message have met, so the ids of a document are sent once."""
+    plan = reports.patient_history(_bundles(spark, [[_patient("p")]]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "inline(facts" in plan.split("Exchange hashpartitioning")[1] and "inline(facts" not in plan.split("Exchange hashpartitioning")[2]
+
+
 def test_export_hides_who_and_when(spark):
     raw = _bundles(spark, [[_patient("p1", "1931-02-03", "Doe", "Jo", gender="female"), {"resourceType": "Encounter", "id": "e1", "period": {"start": "2021-02-03"}}],
                            [_patient("p2", "1932")], [_patient("p3", "193")]])
